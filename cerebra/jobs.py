@@ -18,7 +18,9 @@ from cerebra.operators import splits as S
 from cerebra.operators import tables as T
 from cerebra.plans import features as fe
 from cerebra.plans import regression as rg
+from cerebra.plans import uploads as PU
 from cerebra.session import new_work_dir
+from cerebra.sources import uploads as U
 from cerebra.sources.tables import read_bands, read_table
 
 
@@ -267,3 +269,45 @@ def model_batch_scoring(spark: SparkSession, folder: str, model_path: str | None
 
 def label_regression_holdout(spark: SparkSession, folder: str, model: str = "rf") -> DataFrame:
     return rg.label_regression_holdout(_features(spark, folder), read_table(spark, folder, "window_targets"), model)
+
+
+# ---------------------------------------------------------------- uploads
+
+def _uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "upload_files")
+
+
+def archive_expand(spark: SparkSession, folder: str) -> DataFrame:
+    return U.archive_expand(_uploads(spark, folder))
+
+
+def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return U.file_catalog(_uploads(spark, folder))
+
+
+def route_files(spark: SparkSession, folder: str) -> DataFrame:
+    return U.route_files(_uploads(spark, folder))
+
+
+def edf_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return U.edf_ingest(_uploads(spark, folder))
+
+
+def edf_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return U.edf_rejects(_uploads(spark, folder))
+
+
+def edf_header_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return U.edf_header_catalog(_uploads(spark, folder))
+
+
+def edf_samples_export(spark: SparkSession, folder: str) -> DataFrame:
+    return U.edf_samples_export(_uploads(spark, folder))
+
+
+def edf_window_features(spark: SparkSession, folder: str) -> DataFrame:
+    return PU.edf_window_features(_uploads(spark, folder), read_bands(spark, folder, "feature"))
+
+
+def subject_sheet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return U.subject_sheet_scan(_uploads(spark, folder))

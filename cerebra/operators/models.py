@@ -25,7 +25,7 @@ EN_L1_RATIO = 0.2
 
 # Forest settings: 300 bootstrapped trees, every feature tried at each split.
 RF_TREES = 300
-RF_DEPTH = 12
+RF_DEPTH = 10
 
 # Kernel regressor settings: C and epsilon of the epsilon-insensitive loss.
 SVR_C = 2.0
@@ -168,6 +168,7 @@ def fit_model(train: DataFrame, name: str, label: str = "label", features: list[
             featuresCol="features_vec", labelCol=label, predictionCol="prediction",
             numTrees=rf_trees, maxDepth=rf_depth, featureSubsetStrategy="all", bootstrap=True,
             subsamplingRate=1.0, minInstancesPerNode=1, maxBins=32, seed=seed,
+            maxMemoryInMB=1024, cacheNodeIds=True,
         )
     return Pipeline(stages=[_assembler(features), est]).fit(train)
 

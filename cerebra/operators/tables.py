@@ -255,16 +255,33 @@ def check_unique_pairs(features: DataFrame) -> None:
         raise ValueError("a row_id pairs with two different feature rows")
 
 
-def feature_table_pivot(features: DataFrame, n_windows: int | None = None) -> DataFrame:
-    """One row per (subject, file) with five columns per window."""
-    from cerebra.plans.features import max_window, pivot_wide
+def duplicate_window_keys(features: DataFrame) -> DataFrame:
+    """(subject, file, window_idx) keys held by more than one distinct feature row."""
+    rows = features.distinct().filter(F.col("subject").isNotNull() & F.col("file").isNotNull())
+    return rows.groupBy("subject", "file", "window_idx").agg(F.count(F.lit(1)).alias("n_rows")).filter("n_rows > 1")
+
+
+def feature_table_pivot(features: DataFrame, n_windows: int | None = None, strict: bool = False) -> DataFrame:
+    """One row per (subject, file) with five columns per window.
+
+    With ``strict`` the job fails when two distinct rows share subject, file
+    and window_idx.  Otherwise such a slot takes the row with the smallest
+    row_id (``duplicate_window_keys`` lists them), chosen inside the pivot's
+    single aggregation through the minimum of a (row_id, value) struct.
+    """
+    from cerebra.plans.features import WIDE_FIELDS, max_window
 
     rows = features.distinct().filter(F.col("subject").isNotNull() & F.col("file").isNotNull())
-    dup = rows.groupBy("subject", "file", "window_idx").count().filter("count > 1").limit(1).count()
-    if dup:
+    if strict and duplicate_window_keys(features).limit(1).count():
         raise ValueError("two feature rows share subject, file and window_idx")
     n = max_window(rows) if n_windows is None else n_windows
-    return pivot_wide(rows, ["subject", "file"], n)
+    exprs = [
+        F.min(F.when(F.col("window_idx") == i, F.struct("row_id", F.col(src).alias("v"))))["v"].alias(f"Window{i}_{suffix}")
+        for i in range(1, n + 1) for suffix, src in WIDE_FIELDS
+    ]
+    if not exprs:
+        return rows.select("subject", "file").limit(0)
+    return rows.groupBy("subject", "file").agg(*exprs)
 
 
 def feature_score_slots(features: DataFrame, subjects: DataFrame, n_slots: int = 10) -> DataFrame:
