@@ -326,3 +326,45 @@ def conditioned_channels(channels: DataFrame, target: float = TARGET_FS,
     """Gap-free channels resampled to ``target`` Hz and then band-passed."""
     return _gap_free(channels).mapInArrow(
         _channel_map(lambda x, fs: dsp.condition(x, fs, target, lo, hi), target), _CHANNEL_OUT)
+
+
+# ---------------------------------------------------------------- spectra of single windows
+
+_WINDOW_OUT = "session_id long, channel string, window_idx int, fs double, nfft int, complete boolean, psd array<double>"
+
+
+def _window_batches(segments: str):
+    schema = pa.schema([
+        ("session_id", pa.int64()), ("channel", pa.string()), ("window_idx", pa.int32()), ("fs", pa.float64()),
+        ("nfft", pa.int32()), ("complete", pa.bool_()), ("psd", pa.list_(pa.float64())),
+    ])
+
+    def run(batches):
+        for batch in batches:
+            rates = column(batch, "fs").to_pylist()
+            arr = column(batch, "samples")
+            offsets = arr.offsets.to_numpy()
+            vals = arr.values.fill_null(np.nan).to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+            nffts, psds = [], []
+            for i, fs in enumerate(rates):
+                seg, step, nfft = dsp.welch_params(float(fs), segments)
+                psds.append(dsp.welch_windows(vals[offsets[i]:offsets[i + 1]][None, :], float(fs), seg, step, nfft)[0])
+                nffts.append(nfft)
+            yield pa.RecordBatch.from_arrays([
+                column(batch, "session_id"), column(batch, "channel"), column(batch, "window_idx"),
+                column(batch, "fs"), pa.array(nffts, pa.int32()), pa.array([True] * len(rates), pa.bool_()),
+                to_list_array(psds),
+            ], schema=schema)
+
+    return run
+
+
+def window_spectra(windows: DataFrame, segments: str = "overlap") -> DataFrame:
+    """Welch spectrum of each complete window row (session_id, channel, window_idx, fs, samples).
+
+    Rows are single windows, so a long recording is spread over many rows
+    and tasks; the spectrum layout follows ``segments`` at each row's rate.
+    """
+    windows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+    rows = windows.select("session_id", "channel", F.col("window_idx").cast("int"), "fs", "samples")
+    return rows.mapInArrow(_window_batches(segments), _WINDOW_OUT)
