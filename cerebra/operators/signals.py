@@ -234,3 +234,17 @@ def quality_report(samples: DataFrame, late_after: float = 60.0) -> DataFrame:
     return out.select(*CHANNEL_KEY, *[F.col(c).cast("long") for c in
                                      ["n_rows", "n_repeats", "n_positions", "n_absent", "n_null", "n_nan", "n_late"]],
                       F.col("max_delay_s").cast("double"))
+
+
+# Plain SQL of the per-channel stream quality counts, over a view named
+# eeg_samples; the tests run it in DuckDB and compare.
+QUALITY_REPORT_SQL = """
+WITH pos AS (SELECT session_id, channel, sample_idx, count(*) AS copies, any_value(value) AS value,
+                    max(epoch_us(received_at) - epoch_us(recorded_at)) / 1e6 AS delay
+             FROM eeg_samples GROUP BY session_id, channel, sample_idx)
+SELECT session_id, channel, sum(copies)::BIGINT AS n_rows, (sum(copies) - count(*))::BIGINT AS n_repeats,
+       max(sample_idx) + 1 AS n_positions, max(sample_idx) + 1 - count(*) AS n_absent,
+       count(*) FILTER (WHERE value IS NULL) AS n_null, count(*) FILTER (WHERE isnan(value)) AS n_nan,
+       count(*) FILTER (WHERE delay > 60) AS n_late, max(delay) AS max_delay_s
+FROM pos GROUP BY session_id, channel
+"""

@@ -330,3 +330,126 @@ def site_percentiles(windows: DataFrame, sessions: DataFrame, value: str = "thet
         F.count(F.lit(1)).alias("n_windows"),
         F.percentile_approx(value, [0.5, 0.95], accuracy).alias("_p"),
     ).select("site", "n_windows", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some of these jobs return, over views named
+# after the input tables; the tests run them in DuckDB and compare.
+
+LATEST_MANIFEST_SQL = """
+SELECT session_id, subject, file_name, kind, site, device, started_at, declared_fs, n_channels,
+       duration_s, uploaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY uploaded_at DESC) AS rn
+      FROM recording_sessions)
+WHERE rn = 1
+"""
+
+TASK_RECORDINGS_SQL = f"""
+SELECT session_id, file_name, split_part(file_name, '_', 1) AS subject
+FROM ({LATEST_MANIFEST_SQL})
+WHERE ends_with(lower(file_name), '_2.edf')
+"""
+
+LAST_TASK_RECORDING_SQL = f"""
+WITH t AS ({TASK_RECORDINGS_SQL})
+SELECT subject, count(DISTINCT file_name) AS n_task_files, max(file_name) AS last_file,
+       max(session_id) FILTER (WHERE file_name = last_name) AS session_id
+FROM (SELECT *, max(file_name) OVER (PARTITION BY subject) AS last_name FROM t)
+GROUP BY subject
+"""
+
+MANIFEST_STREAM_CHECK_SQL = f"""
+WITH latest AS ({LATEST_MANIFEST_SQL}),
+     s AS (SELECT DISTINCT session_id, subject, channel, fs, sample_idx FROM eeg_samples),
+     ch AS (SELECT session_id, channel, min(fs) AS fs_lo, max(fs) AS fs_hi, max(sample_idx) AS mx
+            FROM s GROUP BY session_id, channel),
+     ses AS (SELECT session_id, min(fs_lo) AS fs_lo, max(fs_hi) AS fs_hi, count(*) AS channels_streamed,
+                    max((mx + 1) / fs_lo) AS seconds_streamed
+             FROM ch GROUP BY session_id),
+     subj AS (SELECT s.session_id, bool_and(s.subject = l.subject) AS subject_match
+              FROM s JOIN latest l USING (session_id) GROUP BY s.session_id)
+SELECT l.session_id,
+       ses.session_id IS NOT NULL AS streamed,
+       CASE WHEN ses.fs_lo = ses.fs_hi THEN ses.fs_lo END AS fs_streamed,
+       l.declared_fs = (CASE WHEN ses.fs_lo = ses.fs_hi THEN ses.fs_lo END) AS fs_match,
+       coalesce(ses.channels_streamed, 0) AS channels_streamed,
+       ses.seconds_streamed,
+       subj.subject_match
+FROM latest l LEFT JOIN ses USING (session_id) LEFT JOIN subj USING (session_id)
+"""
+
+RECORDING_INVENTORY_SQL = """
+WITH subj AS (SELECT DISTINCT subject FROM subject_info),
+     files AS (SELECT subject,
+                      count(DISTINCT file_name) FILTER (WHERE kind = 'rest') AS rest_files,
+                      count(DISTINCT file_name) FILTER (WHERE kind = 'task') AS task_files
+               FROM recording_sessions GROUP BY subject),
+     streamed AS (SELECT subject, count(DISTINCT session_id) AS streamed_sessions FROM eeg_samples GROUP BY subject),
+     names AS (SELECT regexp_extract(path, '[^/]*$') AS name FROM upload_files),
+     edf AS (SELECT split_part(name, '_', 1) AS subject, count(*) AS uploaded_edf FROM names
+             WHERE ends_with(lower(name), '.edf') AND contains(name, '_') GROUP BY 1)
+SELECT subj.subject, coalesce(rest_files, 0) AS rest_files, coalesce(task_files, 0) AS task_files,
+       coalesce(streamed_sessions, 0) AS streamed_sessions, coalesce(uploaded_edf, 0) AS uploaded_edf
+FROM subj LEFT JOIN files USING (subject) LEFT JOIN streamed USING (subject) LEFT JOIN edf USING (subject)
+"""
+
+SUBJECT_SHEET_PROBLEMS_SQL = """
+WITH lines AS (SELECT subject, age, gender, recording_year, n_subtractions, count_quality,
+                      window1, window2, window3, window4, window5, window6, window7, window8, window9, window10,
+                      count(*) AS n_lines
+               FROM subject_info GROUP BY ALL),
+     keyed AS (SELECT *, count(*) OVER (PARTITION BY subject) AS variants FROM lines)
+SELECT subject, 'bad_key' AS problem, n_lines FROM keyed WHERE NOT regexp_full_match(subject, 'Subject[0-9]+')
+UNION ALL SELECT subject, 'repeat', n_lines FROM keyed WHERE n_lines > 1
+UNION ALL SELECT subject, 'conflict', n_lines FROM keyed WHERE variants > 1
+UNION ALL SELECT subject, 'null_demographics', n_lines FROM keyed
+          WHERE age IS NULL OR gender IS NULL OR n_subtractions IS NULL
+UNION ALL SELECT subject, 'bad_gender', n_lines FROM keyed WHERE gender NOT IN ('F', 'M')
+"""
+
+FEATURE_PROBLEMS_SQL = """
+WITH rows AS (SELECT *, count(*) OVER (PARTITION BY row_id) AS copies FROM feature_windows)
+SELECT DISTINCT row_id, problem FROM (
+  SELECT row_id, 'null_feature' AS problem FROM rows
+   WHERE alpha_power IS NULL OR beta_power IS NULL OR theta_power IS NULL OR alpha_beta_ratio IS NULL
+      OR theta_beta_ratio IS NULL OR alpha_rel_power IS NULL OR beta_rel_power IS NULL OR theta_rel_power IS NULL
+  UNION ALL SELECT row_id, 'null_subject' FROM rows WHERE subject IS NULL
+  UNION ALL SELECT row_id, 'null_file' FROM rows WHERE file IS NULL
+  UNION ALL SELECT row_id, 'nonpositive_power' FROM rows
+   WHERE alpha_power <= 0 OR beta_power <= 0 OR theta_power <= 0
+  UNION ALL SELECT row_id, 'repeat' FROM rows WHERE copies > 1)
+"""
+
+FEATURE_RATIO_CHECK_SQL = """
+WITH r AS (SELECT DISTINCT * FROM feature_windows),
+     c AS (SELECT row_id, alpha_beta_ratio, theta_beta_ratio,
+                  CASE WHEN beta_power IS NOT NULL THEN alpha_power / greatest(beta_power, 1e-12) END AS abr,
+                  CASE WHEN beta_power IS NOT NULL THEN theta_power / greatest(beta_power, 1e-12) END AS tbr
+           FROM r)
+SELECT row_id, abr, tbr,
+       coalesce((alpha_beta_ratio IS NULL AND abr IS NOT NULL) OR abs(alpha_beta_ratio - abr) > 1e-9 * abs(abr), false)
+       OR coalesce((theta_beta_ratio IS NULL AND tbr IS NOT NULL) OR abs(theta_beta_ratio - tbr) > 1e-9 * abs(tbr), false)
+       AS mismatch
+FROM c
+"""
+
+SUBJECT_FEATURE_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM feature_windows WHERE subject IS NOT NULL),
+     s AS (SELECT DISTINCT subject FROM subject_info)
+SELECT r.subject, count(*) AS n_windows, count(DISTINCT file) AS n_files,
+       avg(theta_beta_ratio) AS tbr_mean, stddev_pop(theta_beta_ratio) AS tbr_sd,
+       avg(alpha_beta_ratio) AS abr_mean, stddev_pop(alpha_beta_ratio) AS abr_sd,
+       bool_or(s.subject IS NOT NULL) AS in_sheet
+FROM r LEFT JOIN s ON r.subject = s.subject
+GROUP BY r.subject
+"""
+
+FEATURE_LABEL_PAIRING_SQL = """
+WITH r AS (SELECT DISTINCT * FROM feature_windows)
+SELECT coalesce(r.row_id, t.row_id) AS row_id,
+       CASE WHEN r.row_id IS NOT NULL AND t.row_id IS NOT NULL THEN 'paired'
+            WHEN r.row_id IS NOT NULL THEN 'no_label' ELSE 'no_features' END AS status,
+       r.subject, r.window_idx, r.alpha_power, r.beta_power, r.theta_power, r.alpha_beta_ratio,
+       r.theta_beta_ratio, r.alpha_rel_power, r.beta_rel_power, r.theta_rel_power, t.composite AS label
+FROM r FULL OUTER JOIN window_targets t ON r.row_id = t.row_id
+"""
