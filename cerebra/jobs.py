@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cerebra.operators import models as M
+from cerebra.operators.joins import broadcast_if_small
 from cerebra.operators import signals as sig
 from cerebra.operators import spectral as sp
 from cerebra.operators import splits as S
@@ -59,34 +60,42 @@ def conditioned_signals(spark: SparkSession, folder: str) -> DataFrame:
     return sp.conditioned_channels(fe.task_eeg_channels(_samples(spark, folder)))
 
 
+def _raw_window_spectra(samples: DataFrame, window_sec: float, segments: str) -> DataFrame:
+    """Welch spectra of the complete raw windows, one window per row.
+
+    Windows at the channel's own rate are independent, so the samples are
+    grouped by (session, channel, window) and never by whole channel: a long
+    or hot recording spreads over many tasks.
+    """
+    return sp.window_spectra(sig.complete_windows(samples, window_sec), segments)
+
+
 def welch_psd(spark: SparkSession, folder: str) -> DataFrame:
-    spectra = sp.channel_spectra(sig.assemble_channels(_samples(spark, folder)), sp.RAW_OVERLAP_LAYOUT)
-    return sp.psd_rows(spectra)
+    return sp.psd_rows(_raw_window_spectra(_samples(spark, folder), 6.0, "overlap"))
 
 
 def welch_psd_block(spark: SparkSession, folder: str) -> DataFrame:
-    spectra = sp.channel_spectra(sig.assemble_channels(_samples(spark, folder)), sp.RAW_BLOCK_LAYOUT)
-    return sp.psd_rows(spectra)
+    return sp.psd_rows(_raw_window_spectra(_samples(spark, folder), 5.0, "block"))
 
 
 def band_power_integral(spark: SparkSession, folder: str) -> DataFrame:
-    spectra = sp.channel_spectra(sig.assemble_channels(_samples(spark, folder)), sp.RAW_OVERLAP_LAYOUT)
+    spectra = _raw_window_spectra(_samples(spark, folder), 6.0, "overlap")
     return sp.band_rows(spectra, read_bands(spark, folder, "feature"), "integral")
 
 
 def band_power_mean(spark: SparkSession, folder: str) -> DataFrame:
-    spectra = sp.channel_spectra(sig.assemble_channels(_samples(spark, folder)), sp.RAW_BLOCK_LAYOUT)
+    spectra = _raw_window_spectra(_samples(spark, folder), 5.0, "block")
     return sp.band_rows(spectra, read_bands(spark, folder, "focus"), "mean")
 
 
 def channel_topography(spark: SparkSession, folder: str) -> DataFrame:
     s = _samples(spark, folder).filter(fe.is_task_file("file_name"))
-    spectra = sp.channel_spectra(sig.assemble_channels(s), sp.RAW_OVERLAP_LAYOUT)
+    spectra = _raw_window_spectra(s, 6.0, "overlap")
     rows = sp.band_rows(spectra, read_bands(spark, folder, "feature"), "integral")
     per = rows.groupBy("channel", "band").agg(
         F.count(F.lit(1)).alias("n_windows"), F.avg("power").alias("mean_power"))
     montage = read_table(spark, folder, "channel_montage").select("channel", "region", "x", "y", "z")
-    return per.join(F.broadcast(montage), "channel", "left")
+    return per.join(broadcast_if_small(montage), "channel", "left")
 
 
 # ---------------------------------------------------------------- feature pipeline

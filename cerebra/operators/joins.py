@@ -1,0 +1,21 @@
+"""Join helpers.
+
+A side is broadcast only after its size has been checked: the check counts
+at most ``max_rows + 1`` rows, so it stays cheap even when the side turns out
+to be large, and a large side falls back to the planner's shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table broadcast by default (rows).
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

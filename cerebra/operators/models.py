@@ -112,7 +112,9 @@ def fold_standardized_rows(rows: DataFrame, folds: DataFrame, stats: DataFrame,
     """Every row standardized with every fold's training statistics (k rows per row).
 
     The statistics table has k x 8 rows; it is pivoted to one row per fold
-    and broadcast, and each row is paired with the k folds.
+    (k rows, so its broadcast is bounded by the fold count), each row is
+    repeated once per fold number 1..k, and the copies are joined to their
+    fold's statistics on the fold number.
     """
     wide = stats.groupBy("fold").agg(*[
         x for c in features for x in (
@@ -120,8 +122,10 @@ def fold_standardized_rows(rows: DataFrame, folds: DataFrame, stats: DataFrame,
             F.max(F.when(F.col("feature") == c, F.col("scale"))).alias(f"c_{c}"),
         )
     ])
+    k = int(stats.agg(F.max("fold")).first()[0] or 0)
     data = align_signs(rows, features).join(folds.select("row_id", F.col("fold").alias("own_fold")), "row_id")
-    paired = data.crossJoin(F.broadcast(wide))
+    copies = data.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(max(k, 1)))))
+    paired = copies.join(F.broadcast(wide), "fold")
     z = paired.withColumns({c: (F.col(c) - F.col(f"m_{c}")) / F.col(f"c_{c}") for c in features})
     return z.select(
         "row_id", F.col("fold").cast("int").alias("fold"), (F.col("own_fold") == F.col("fold")).alias("is_test"),

@@ -9,6 +9,7 @@ the running total of the (bounded, ``n_buckets``-row) bucket counts.
 
 from __future__ import annotations
 
+import heapq
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,9 @@ from cerebra.session import new_work_dir
 # Hash buckets used to rank rows in hash order.
 N_BUCKETS = 1024
 
+# Group-to-fold assignments written per batch by the greedy fold assignment.
+ASSIGN_CHUNK = 100_000
+
 
 def seeded_hash(key: Column, seed: int) -> Column:
     """Seeded 64-bit hash of a key column (stable across runs and layouts)."""
@@ -82,8 +86,6 @@ def group_holdout_split(rows: DataFrame, key: str = "row_id", group: str = "subj
 
 def greedy_group_folds(sizes: list[tuple[str, int]], k: int) -> dict[str, int]:
     """Largest group first (ties: greater key first) to the lightest fold (ties: lowest number)."""
-    import heapq
-
     order = sorted(sizes, key=lambda t: (t[1], t[0]), reverse=True)
     heap = [(0, f) for f in range(1, k + 1)]
     heapq.heapify(heap)
@@ -100,9 +102,10 @@ def group_kfold_assign(rows: DataFrame, key: str = "row_id", group: str = "subje
 
     Rows are counted per group on the cluster; only the per-group summary
     (one small row per group) is ordered and assigned, streamed partition by
-    partition in size order.  The group->fold table is written below the
-    checkpoint folder and joined back, so the result does not depend on the
-    driver holding rows.
+    partition in size order; the assignment state is the k fold loads.
+    Assignments are written in chunks of ``ASSIGN_CHUNK`` groups below the
+    checkpoint folder and joined back, so the driver never holds more than
+    one partition of the summary and one chunk.
     """
     spark = rows.sparkSession
     kept = rows.select(key, group).filter(F.col(group).isNotNull())
@@ -110,17 +113,18 @@ def group_kfold_assign(rows: DataFrame, key: str = "row_id", group: str = "subje
     n_groups = sizes.count()
     if n_groups < k:
         raise ValueError(f"{n_groups} groups cannot fill {k} folds")
-    import heapq
-
+    path = new_work_dir(spark, "group-folds")
+    schema = f"`{group}` string, fold int"
     heap = [(0, f) for f in range(1, k + 1)]
     heapq.heapify(heap)
-    assigned: list[tuple[str, int]] = []
+    chunk: list[tuple[str, int]] = []
     for r in sizes.orderBy(F.desc("n"), F.desc(group)).toLocalIterator():
         load, fold = heapq.heappop(heap)
-        assigned.append((r[group], fold))
+        chunk.append((r[group], fold))
         heapq.heappush(heap, (load + r["n"], fold))
-    path = new_work_dir(spark, "group-folds")
-    schema = f"`{group}` string, fold int"
-    spark.createDataFrame(assigned, schema).write.parquet(path)
+        if len(chunk) >= ASSIGN_CHUNK:
+            spark.createDataFrame(chunk, schema).write.mode("append").parquet(path)
+            chunk = []
+    spark.createDataFrame(chunk, schema).write.mode("append").parquet(path)
     folds = spark.read.parquet(path)
     return kept.join(folds, group).select(key, group, "fold")

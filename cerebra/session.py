@@ -12,13 +12,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the folder named by ``spark.checkpoint.dir`` (or the one already
-    set on the SparkContext).  Only when neither is set, as in a local
-    session, a new folder is made and registered.
+    set on the SparkContext).  Only when neither is set and the session runs
+    in local mode is a new folder made and registered; on a cluster a
+    machine-local folder would not be visible to the executors, so an unset
+    folder is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="cerebra-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
@@ -41,6 +45,7 @@ def local_session(cores: int = 8, app: str = "cerebra") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
