@@ -40,6 +40,25 @@ def _materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Fits submitted to the cluster at the same time by the cross-validation jobs.
+PARALLEL_FITS = 6
+
+
+def in_parallel(fn, items: list, workers: int = PARALLEL_FITS) -> list:
+    """``[fn(x) for x in items]`` with the calls running in driver threads.
+
+    Each call submits its own Spark jobs (a model fit is a series of small
+    jobs), so independent fits overlap on the executors instead of leaving
+    them idle between iterations.  Results keep the order of ``items``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def assign_folds(rows: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Subject folds when rows carry subjects, otherwise shuffled row folds."""
     has_groups = "subject" in rows.columns and rows.filter(F.col("subject").isNotNull()).limit(1).count() > 0
@@ -63,11 +82,13 @@ def foldwise_run(features: DataFrame, model: str = "rf", k: int = 5, seed: int =
         raise ValueError(f"unknown model {model!r}")
     std = _materialize(foldwise_standardized(features, k, seed), "fold-rows")
     folds = [r[0] for r in std.select("fold").distinct().orderBy("fold").collect()]
-    preds = []
-    for f in folds:
+
+    def fold_predictions(f: int) -> DataFrame:
         part = std.filter(F.col("fold") == f)
         fitted = M.fit_model(part.filter(~F.col("is_test")), model, label="composite", seed=seed, **fit_args)
-        preds.append(M.predict(fitted, part.filter("is_test"), ["row_id", "fold"], label="composite"))
+        return M.predict(fitted, part.filter("is_test"), ["row_id", "fold"], label="composite")
+
+    preds = in_parallel(fold_predictions, folds)
     pred = preds[0]
     for p in preds[1:]:
         pred = pred.unionByName(p)
@@ -155,16 +176,21 @@ def holdout_run(features: DataFrame, targets: DataFrame, model: str = "rf", test
     train, test = data.filter(~F.col("is_test")), data.filter("is_test")
     folds = S.group_kfold_assign(train, "row_id", "subject", k)
     cv_rows = train.join(folds.select("row_id", "fold"), "row_id")
-    cv_metrics = []
-    for f in range(1, k + 1):
+    cv_rows = _materialize(cv_rows, "holdout-cv-rows")
+
+    def fold_metrics(f: int) -> DataFrame:
+        if f == 0:
+            return M.fit_model(train, model, features=cols, seed=seed, **fit_args)
         fitted = M.fit_model(cv_rows.filter(F.col("fold") != f), model, features=cols, seed=seed, **fit_args)
         p = M.predict(fitted, cv_rows.filter(F.col("fold") == f), ["row_id"])
-        cv_metrics.append(M.regression_metrics(p).withColumn("fold", F.lit(f)))
+        return _materialize(M.regression_metrics(p).withColumn("fold", F.lit(f)), "holdout-cv-fold")
+
+    # The k fold fits and the final fit (task 0) are independent jobs.
+    final, *cv_metrics = in_parallel(fold_metrics, list(range(0, k + 1)))
     cv = cv_metrics[0]
     for m in cv_metrics[1:]:
         cv = cv.unionByName(m)
     cv_sum = M.summarize_folds(cv).first()
-    final = M.fit_model(train, model, features=cols, seed=seed, **fit_args)
     pred = M.predict(final, test, ["row_id"])
     test_m = M.regression_metrics(pred).first()
     n_train = train.count()
