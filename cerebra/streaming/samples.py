@@ -78,8 +78,13 @@ def ingest_samples(stream: DataFrame, table: str, checkpoint: str, watermark: st
 
 
 def read_sample_table(spark: SparkSession, table: str) -> DataFrame:
-    cols = [c.split(" ")[0] for c in SAMPLE_SCHEMA.split(", ")]
-    return spark.read.parquet(table).select(*cols)
+    """The ingested sample table with the stream's column types.
+
+    The table is partitioned by session, and partition values are read back
+    with inferred types, so every column is cast to the declared schema.
+    """
+    cols = [tuple(c.split(" ")) for c in SAMPLE_SCHEMA.split(", ")]
+    return spark.read.parquet(table).select(*[F.col(name).cast(kind).alias(name) for name, kind in cols])
 
 
 def _status_writer(agg: DataFrame, status: str, checkpoint: str, available_now: bool) -> StreamingQuery:
