@@ -150,8 +150,11 @@ def tumbling_windows(samples: DataFrame, window_sec: float = 6.0) -> DataFrame:
     position w*n - 1.  ``complete`` is true when no element is null.
     """
     w = window_groups(samples, window_sec)
-    channel_end = F.max("last_idx").over(Window.partitionBy(*CHANNEL_KEY))
-    w = w.withColumn("_end", channel_end).filter(F.col("window_idx").cast("long") * F.col("n") - 1 <= F.col("_end"))
+    # The channel's last position comes from a partial aggregate (one row per
+    # channel) joined back, so no task ever holds all windows of a channel;
+    # adaptive execution broadcasts it when its measured size is small.
+    ends = samples.groupBy(*CHANNEL_KEY).agg(F.max("sample_idx").alias("_end"))
+    w = w.join(ends, CHANNEL_KEY).filter(F.col("window_idx").cast("long") * F.col("n") - 1 <= F.col("_end"))
     return w.select(
         "session_id", "channel", "window_idx", "n",
         (null_count("samples") == 0).alias("complete"), "samples",
@@ -211,12 +214,13 @@ def quality_report(samples: DataFrame, late_after: float = 60.0) -> DataFrame:
     """Per session and channel: rows, repeats, absent, null, NaN and late counts.
 
     Rows sharing (session, channel, sample_idx) are exact copies, so a
-    distinct row is a distinct position.  The samples are shuffled once on
-    (session_id, channel); the per-position and per-channel aggregations
-    both reuse that partitioning.
+    distinct row is a distinct position.  The samples are shuffled on the
+    position first, so even a channel holding a large share of the rows is
+    spread over many tasks; the per-channel step then combines partial
+    counts map-side and shuffles one row per channel and task.
     """
     delay = (F.unix_micros("received_at") - F.unix_micros("recorded_at")) / 1_000_000.0
-    per_pos = samples.repartition(*CHANNEL_KEY).groupBy(*CHANNEL_KEY, "sample_idx").agg(
+    per_pos = samples.groupBy(*CHANNEL_KEY, "sample_idx").agg(
         F.count(F.lit(1)).alias("copies"),
         F.first("value", ignorenulls=False).alias("value"),
         F.max(delay).alias("delay"),
