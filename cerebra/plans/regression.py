@@ -164,6 +164,8 @@ def holdout_run(features: DataFrame, targets: DataFrame, model: str = "rf", test
                 seed: int = 42, k: int = 5, out_dir: str | None = None, **fit_args) -> DataFrame:
     """Subject holdout, k-fold CV on the training part, final fit, test scores.
 
+    Without a ``subject`` column the split and the folds are by row instead.
+
     With ``out_dir``: the model, test predictions, forest importances and a
     JSON report are written there.
     """
@@ -171,10 +173,17 @@ def holdout_run(features: DataFrame, targets: DataFrame, model: str = "rf", test
         raise ValueError(f"unknown model {model!r}")
     spark = features.sparkSession
     paired, cols = paired_rows(features, targets)
-    split = S.group_holdout_split(paired, "row_id", "subject", test_size, seed)
+    grouped = "subject" in paired.columns
+    if grouped:
+        split = S.group_holdout_split(paired, "row_id", "subject", test_size, seed)
+    else:
+        split = S.random_holdout_split(paired, "row_id", test_size, seed)
     data = _materialize(paired.join(split.select("row_id", "is_test"), "row_id"), "holdout-rows")
     train, test = data.filter(~F.col("is_test")), data.filter("is_test")
-    folds = S.group_kfold_assign(train, "row_id", "subject", k)
+    if grouped:
+        folds = S.group_kfold_assign(train, "row_id", "subject", k)
+    else:
+        folds = S.shuffled_kfold_assign(train, "row_id", k, seed)
     cv_rows = train.join(folds.select("row_id", "fold"), "row_id")
     cv_rows = _materialize(cv_rows, "holdout-cv-rows")
 
@@ -216,6 +225,17 @@ def holdout_run(features: DataFrame, targets: DataFrame, model: str = "rf", test
     )
 
 
+def holdout_eval_csv(spark: SparkSession, x_path: str, y_path: str, model: str = "rf", out_dir: str | None = None,
+                     **kwargs) -> DataFrame:
+    """Holdout evaluation of keyless feature and label CSV files paired row by row."""
+    from cerebra.sources.csv import pair_by_position, read_csv_table
+
+    paired = pair_by_position(read_csv_table(spark, x_path), read_csv_table(spark, y_path))
+    features = paired.drop("label")
+    targets = paired.select("row_id", F.col("label").alias("composite"))
+    return holdout_run(features, targets, model, out_dir=out_dir, **kwargs)
+
+
 def model_batch_scoring(features: DataFrame, model_path: str) -> DataFrame:
     """Predictions of a saved holdout model for every complete feature row."""
     model = M.load_model(model_path)
