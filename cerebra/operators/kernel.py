@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cerebra.operators.models import SVR_C, SVR_EPSILON, rbf_gamma
 
@@ -41,7 +42,8 @@ class NystromSVRModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         feats, model = self.features, self
-        schema = df.schema.add("prediction", "double")
+        # A new schema: StructType.add would change the input frame's own schema object.
+        schema = StructType([*df.schema.fields, StructField("prediction", DoubleType())])
 
         def run(frames):
             for pdf in frames:

@@ -148,3 +148,22 @@ def test_fold_summary_uses_population_sd(spark):
     assert row["folds"] == 2
     assert row["mse_mean"] == pytest.approx(2.0) and row["mse_std"] == pytest.approx(1.0)
     assert row["r2_std"] == pytest.approx(0.1)
+
+
+def test_foldwise_cv_with_the_kernel_model(spark, sf):
+    from cerebra.plans import regression as R
+
+    rows = spark.read.parquet(os.path.join(sf, "feature_windows.parquet"))
+    got = R.foldwise_cv(rows, "svr").collect()
+    complete = _features_pd(sf).dropna(subset=FEATURES)
+    assert [r["fold"] for r in got] == [1, 2, 3, 4, 5]
+    assert sum(r["n_test"] for r in got) == complete["subject"].notna().sum()
+    assert all(r["r2"] > 0.5 for r in got)
+
+
+def test_unknown_model_is_an_error(spark, sf):
+    from cerebra.plans import regression as R
+
+    rows = spark.read.parquet(os.path.join(sf, "feature_windows.parquet"))
+    with pytest.raises(ValueError):
+        R.foldwise_cv(rows, "knn")
