@@ -19,7 +19,7 @@ from cerebra.functions.columns import DIRECTION, FEATURES, row_mean_skip_nulls
 
 MODEL_NAMES = ("rf", "elastic_net", "svr")
 
-# Elastic-net penalty of the reference model: alpha and l1_ratio.
+# Elastic-net penalty: overall strength alpha and the L1 share l1_ratio.
 EN_ALPHA = 0.01
 EN_L1_RATIO = 0.2
 
