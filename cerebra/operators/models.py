@@ -165,7 +165,7 @@ def fit_model(train: DataFrame, name: str, label: str = "label", features: list[
         est = LinearRegression(
             featuresCol="features_vec", labelCol=label, predictionCol="prediction",
             regParam=reg, elasticNetParam=mix, standardization=False, fitIntercept=True,
-            maxIter=10000, tol=1e-12,
+            maxIter=10000, tol=1e-12, solver="normal",
         )
     else:
         est = RandomForestRegressor(
