@@ -40,8 +40,7 @@ def tumbling_windows(spark: SparkSession, folder: str, window_sec: float = 6.0)
 
 
 def dropout_runs(spark: SparkSession, folder: str) -> DataFrame:
-    s = _samples(spark, folder)
-    return sig.dropout_runs_from_signals(sig.assemble_channels(s), sig.channel_start_times(s))
+    return sig.dropout_runs(_samples(spark, folder))
 
 
 def stream_quality_report(spark: SparkSession, folder: str, late_after: float = 60.0) -> DataFrame:

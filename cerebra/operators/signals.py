@@ -200,6 +200,46 @@ def dropout_runs_from_signals(signals: DataFrame, t0: DataFrame) -> DataFrame:
     return joined.select("session_id", "channel", "start_idx", "length", start_at.alias("start_at"))
 
 
+# Sample positions per block when dropout runs are found from rows.
+RUN_BLOCK = 65536
+
+
+def dropout_runs(samples: DataFrame, block: int = RUN_BLOCK) -> DataFrame:
+    """Runs of missing samples (absent rows or null values; NaN is a value) per channel.
+
+    Found from the rows, without building channel arrays: positions holding a
+    value are grouped in blocks of ``block`` positions, so no task holds more
+    than one block of a channel however long or hot it is.  A run is a gap
+    between consecutive valued positions: gaps inside a block come from a
+    window over that block, gaps across blocks from one summary row per
+    block, and the run after the last valued position from the channel's
+    length (largest position plus one, over all its rows).
+    """
+    key = [*CHANNEL_KEY, "_blk"]
+    valued = (samples.filter(F.col("value").isNotNull())
+              .select(*CHANNEL_KEY, "sample_idx", F.floor(F.col("sample_idx") / block).alias("_blk"))
+              .repartition(*key).distinct())
+    prev = F.lag("sample_idx").over(Window.partitionBy(*key).orderBy("sample_idx"))
+    inner = valued.withColumn("_prev", prev).filter(F.col("sample_idx") - F.col("_prev") > 1).select(
+        *CHANNEL_KEY, (F.col("_prev") + 1).alias("start_idx"), (F.col("sample_idx") - F.col("_prev") - 1).alias("length"))
+    blocks = valued.groupBy(*key).agg(F.min("sample_idx").alias("_lo"), F.max("sample_idx").alias("_hi"))
+    before = F.lag("_hi").over(Window.partitionBy(*CHANNEL_KEY).orderBy("_blk"))
+    across = blocks.withColumn("_prev", F.coalesce(before, F.lit(-1))).filter(
+        F.col("_lo") - F.col("_prev") > 1).select(
+        *CHANNEL_KEY, (F.col("_prev") + 1).alias("start_idx"), (F.col("_lo") - F.col("_prev") - 1).alias("length"))
+    ends = samples.groupBy(*CHANNEL_KEY).agg((F.max("sample_idx") + 1).alias("_n"), F.min("fs").alias("fs"))
+    last = blocks.groupBy(*CHANNEL_KEY).agg(F.max("_hi").alias("_last"))
+    tail_from = F.coalesce(F.col("_last"), F.lit(-1)) + 1
+    tail = ends.join(last, CHANNEL_KEY, "left").filter(tail_from < F.col("_n")).select(
+        *CHANNEL_KEY, tail_from.alias("start_idx"), (F.col("_n") - tail_from).alias("length"))
+    runs = inner.unionByName(across).unionByName(tail)
+    starts = channel_start_times(samples).join(ends.select(*CHANNEL_KEY, "fs"), CHANNEL_KEY)
+    start_at = F.timestamp_micros(
+        (F.col("t0_us") + F.round(F.col("start_idx") / F.col("fs") * 1_000_000)).cast("long"))
+    return runs.join(starts, CHANNEL_KEY).select(
+        *CHANNEL_KEY, F.col("start_idx").cast("long"), F.col("length").cast("long"), start_at.alias("start_at"))
+
+
 def channel_start_times(samples: DataFrame) -> DataFrame:
     """Recording start per channel: recorded_at - sample_idx / fs of a row.
 
@@ -252,3 +292,18 @@ SELECT session_id, channel, sum(copies)::BIGINT AS n_rows, (sum(copies) - count(
        count(*) FILTER (WHERE delay > 60) AS n_late, max(delay) AS max_delay_s
 FROM pos GROUP BY session_id, channel
 """
+
+
+# Plain SQL of the dropout runs (gaps between valued positions, the channel's
+# length closing the last one), over a view named eeg_samples.
+DROPOUT_RUNS_SQL = """
+WITH chan AS (SELECT session_id, channel, max(sample_idx) + 1 AS n, min(fs) AS fs,
+                     min(epoch_us(recorded_at) - round(sample_idx / fs * 1e6)::BIGINT) AS t0
+              FROM eeg_samples GROUP BY session_id, channel),
+     v AS (SELECT DISTINCT session_id, channel, sample_idx FROM eeg_samples WHERE value IS NOT NULL
+           UNION ALL SELECT session_id, channel, n FROM chan),
+     g AS (SELECT *, lag(sample_idx, 1, -1) OVER (PARTITION BY session_id, channel ORDER BY sample_idx) AS prev FROM v)
+SELECT g.session_id, g.channel, prev + 1 AS start_idx, sample_idx - prev - 1 AS length,
+       make_timestamp(t0 + round((prev + 1) / fs * 1e6)::BIGINT) AS start_at
+FROM g JOIN chan USING (session_id, channel) WHERE sample_idx - prev > 1
+"""

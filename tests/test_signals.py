@@ -80,3 +80,21 @@ def test_dropout_runs_match_a_scan(spark):
     got = sig.dropout_runs_from_signals(sig.assemble_channels(samples), sig.channel_start_times(samples))
     found = sorted((r["start_idx"], r["length"]) for r in got.collect())
     assert found == _runs_by_scan(values)
+
+
+@pytest.mark.parametrize("block", [7, 16, 65536])
+def test_row_based_dropout_runs_match_a_scan(spark, block):
+    rng = np.random.default_rng(8)
+    values = list(rng.normal(size=200))
+    for s, n in [(0, 2), (20, 30), (63, 1), (100, 17)]:
+        for i in range(s, s + n):
+            values[i] = None
+    values[150] = float("nan")          # NaN is a value, not a gap
+    values[-3:] = [None, None, None]    # a run closed by the channel's end
+    absent = {40, 41, 120, 121, 122}
+    rows = channel_rows(5, "S_2.edf", "A", "eeg", 50.0, values, drop=absent, repeat={30, 99})
+    rows += channel_rows(5, "S_2.edf", "dead", "eeg", 50.0, [None] * 9)
+    got = sig.dropout_runs(samples_frame(spark, rows), block).collect()
+    want = _runs_by_scan([None if i in absent else v for i, v in enumerate(values)])
+    assert sorted((r["start_idx"], r["length"]) for r in got if r["channel"] == "A") == want
+    assert [(r["start_idx"], r["length"]) for r in got if r["channel"] == "dead"] == [(0, 9)]

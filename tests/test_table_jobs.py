@@ -18,6 +18,7 @@ CASES = [
     (jobs.subject_feature_summary, tables.SUBJECT_FEATURE_SUMMARY_SQL),
     (jobs.feature_label_pairing, tables.FEATURE_LABEL_PAIRING_SQL),
     (jobs.stream_quality_report, signals.QUALITY_REPORT_SQL),
+    (jobs.dropout_runs, signals.DROPOUT_RUNS_SQL),
 ]
 
 
