@@ -227,13 +227,15 @@ def dropout_runs(samples: DataFrame, block: int = RUN_BLOCK) -> DataFrame:
     across = blocks.withColumn("_prev", F.coalesce(before, F.lit(-1))).filter(
         F.col("_lo") - F.col("_prev") > 1).select(
         *CHANNEL_KEY, (F.col("_prev") + 1).alias("start_idx"), (F.col("_lo") - F.col("_prev") - 1).alias("length"))
-    ends = samples.groupBy(*CHANNEL_KEY).agg((F.max("sample_idx") + 1).alias("_n"), F.min("fs").alias("fs"))
+    t0 = F.unix_micros(F.col("recorded_at")) - F.round(F.col("sample_idx") / F.col("fs") * 1_000_000).cast("long")
+    ends = samples.groupBy(*CHANNEL_KEY).agg(
+        (F.max("sample_idx") + 1).alias("_n"), F.min("fs").alias("fs"), F.min(t0).alias("t0_us"))
     last = blocks.groupBy(*CHANNEL_KEY).agg(F.max("_hi").alias("_last"))
     tail_from = F.coalesce(F.col("_last"), F.lit(-1)) + 1
     tail = ends.join(last, CHANNEL_KEY, "left").filter(tail_from < F.col("_n")).select(
         *CHANNEL_KEY, tail_from.alias("start_idx"), (F.col("_n") - tail_from).alias("length"))
     runs = inner.unionByName(across).unionByName(tail)
-    starts = channel_start_times(samples).join(ends.select(*CHANNEL_KEY, "fs"), CHANNEL_KEY)
+    starts = ends.select(*CHANNEL_KEY, "fs", "t0_us")
     start_at = F.timestamp_micros(
         (F.col("t0_us") + F.round(F.col("start_idx") / F.col("fs") * 1_000_000)).cast("long"))
     return runs.join(starts, CHANNEL_KEY).select(
