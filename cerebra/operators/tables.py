@@ -453,3 +453,19 @@ SELECT coalesce(r.row_id, t.row_id) AS row_id,
        r.theta_beta_ratio, r.alpha_rel_power, r.beta_rel_power, r.theta_rel_power, t.composite AS label
 FROM r FULL OUTER JOIN window_targets t ON r.row_id = t.row_id
 """
+
+
+# Plain SQL of the subject sheet with ten score slots from each subject's last
+# file in the feature table, over views feature_windows and subject_info.
+# The slot expressions follow one pattern, i = 1..10.
+_SLOTS = range(1, 11)
+FEATURE_SCORE_SLOTS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM feature_windows WHERE subject IS NOT NULL AND file IS NOT NULL),
+     last AS (SELECT subject, max(file) AS file FROM f GROUP BY subject),
+     s AS (SELECT f.subject, {slots} FROM f JOIN last USING (subject, file) GROUP BY f.subject)
+SELECT i.subject, i.age, i.gender, i.recording_year, i.n_subtractions, i.count_quality, {pick}
+FROM subject_info i LEFT JOIN s ON i.subject = s.subject
+""".format(
+    slots=", ".join(f"max(CASE WHEN window_idx = {k} THEN theta_beta_ratio END) AS w{k}" for k in _SLOTS),
+    pick=", ".join(f"CASE WHEN s.subject IS NOT NULL THEN s.w{k} ELSE i.window{k} END AS window{k}" for k in _SLOTS),
+)

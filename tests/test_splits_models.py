@@ -167,3 +167,20 @@ def test_unknown_model_is_an_error(spark, sf):
     rows = spark.read.parquet(os.path.join(sf, "feature_windows.parquet"))
     with pytest.raises(ValueError):
         R.foldwise_cv(rows, "knn")
+
+
+def test_feature_table_pivot_matches_pandas(spark, sf):
+    got = jobs.feature_table_pivot(spark, sf).toPandas().set_index(["subject", "file"]).sort_index()
+    rows = pd.read_parquet(os.path.join(sf, "feature_windows.parquet")).drop_duplicates()
+    rows = rows.dropna(subset=["subject", "file"]).sort_values("row_id")
+    first = rows.drop_duplicates(["subject", "file", "window_idx"], keep="first")
+    fields = [("alpha", "alpha_power"), ("beta", "beta_power"), ("theta", "theta_power"),
+              ("alpha_beta", "alpha_beta_ratio"), ("theta_beta", "theta_beta_ratio")]
+    n = int(rows["window_idx"].max())
+    assert list(got.columns) == [f"Window{i}_{s}" for i in range(1, n + 1) for s, _ in fields]
+    want = first.pivot(index=["subject", "file"], columns="window_idx")
+    assert list(got.index) == list(want.index)
+    for i in range(1, n + 1):
+        for suffix, src in fields:
+            np.testing.assert_allclose(got[f"Window{i}_{suffix}"].to_numpy(float),
+                                       want[(src, i)].to_numpy(float), rtol=1e-12, equal_nan=True)

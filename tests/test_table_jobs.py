@@ -19,6 +19,7 @@ CASES = [
     (jobs.feature_label_pairing, tables.FEATURE_LABEL_PAIRING_SQL),
     (jobs.stream_quality_report, signals.QUALITY_REPORT_SQL),
     (jobs.dropout_runs, signals.DROPOUT_RUNS_SQL),
+    (jobs.feature_score_slots, tables.FEATURE_SCORE_SLOTS_SQL),
 ]
 
 
