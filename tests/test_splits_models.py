@@ -184,3 +184,32 @@ def test_feature_table_pivot_matches_pandas(spark, sf):
         for suffix, src in fields:
             np.testing.assert_allclose(got[f"Window{i}_{suffix}"].to_numpy(float),
                                        want[(src, i)].to_numpy(float), rtol=1e-12, equal_nan=True)
+
+
+def test_approx_quantiles_within_rank_error(spark, sf):
+    got = jobs.approx_feature_quantiles(spark, sf).collect()
+    rows = _features_pd(sf)
+    assert len(got) == 8 * 9
+    for r in got:
+        v = np.sort(rows[r["feature"]].dropna().to_numpy(float))
+        n = len(v)
+        lo, hi = np.searchsorted(v, r["value"], "left"), np.searchsorted(v, r["value"], "right")
+        target = r["q"] * n
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n, (r["feature"], r["q"])
+
+
+def test_approx_distinct_within_five_percent(spark, sf):
+    import duckdb
+
+    got = {r["site"]: r for r in jobs.approx_distinct_subjects(spark, sf).collect()}
+    con = duckdb.connect()
+    exact = con.execute(f"""
+        WITH m AS (SELECT session_id, lower(trim(arg_max(site, uploaded_at))) AS site
+                   FROM read_parquet('{sf}/recording_sessions.parquet') GROUP BY session_id)
+        SELECT site, count(*), count(DISTINCT subject), count(DISTINCT s.session_id)
+        FROM read_parquet('{sf}/eeg_samples.parquet') s JOIN m USING (session_id) GROUP BY site""").fetchall()
+    assert set(got) == {e[0] for e in exact}
+    for site, rows, subjects, recordings in exact:
+        assert got[site]["rows"] == rows
+        assert abs(got[site]["subjects"] - subjects) <= 0.05 * subjects
+        assert abs(got[site]["recordings"] - recordings) <= 0.05 * recordings
