@@ -188,26 +188,33 @@ def window_band_power(stream: DataFrame, work: str, checkpoint: str, bands: list
                       available_now: bool = True) -> StreamingQuery:
     """Band powers of each 6 s window of task EEG channels, appended once when complete.
 
-    Rows are kept in ``work``/rows, partitioned by session.  Each micro-batch
-    looks at the windows it touched, and a window whose every position of
+    Rows are kept in ``work``/rows and the channels seen per session in
+    ``work``/channels, one folder per micro-batch.  Each micro-batch looks at
+    the windows it touched, and a window whose every position of
     every channel seen for its session holds a value is finalized: its Welch
     band powers (raw channel, own rate) are averaged over channels and
     appended to ``work``/windows.  Finalized windows are remembered, so none
     is appended twice.
     """
     spark = stream.sparkSession
-    rows_path, out_path = f"{work}/rows", f"{work}/windows"
+    rows_path, out_path, channels_path = f"{work}/rows", f"{work}/windows", f"{work}/channels"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         picked = batch.filter((F.col("channel_type") == "eeg") & is_task_file("file_name"))
         picked.select(*sig.SAMPLE_COLUMNS).write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}")
+        picked.select("session_id", "channel").distinct().write.mode("overwrite").parquet(
+            f"{channels_path}/batch_id={batch_id}")
         n = sig.window_length(F.col("fs"), window_sec)
-        touched = picked.select("session_id", ((F.floor(F.col("sample_idx") / n) + 1).cast("int")).alias("window_idx")) \
-            .distinct()
+        window_of = (F.floor(F.col("sample_idx") / n) + 1).cast("int")
+        touched = picked.select("session_id", window_of.alias("window_idx")).distinct()
         sessions = touched.select("session_id").distinct()
-        known = spark.read.parquet(rows_path).select(*sig.SAMPLE_COLUMNS).join(sessions, "session_id", "left_semi")
-        windows = sig.window_groups(known, window_sec).join(touched, ["session_id", "window_idx"], "left_semi")
-        channels = known.groupBy("session_id").agg(F.countDistinct("channel").alias("n_channels"))
+        # Only the stored rows of windows this batch touched are grouped, so the
+        # work per batch follows the batch, not the length of the recordings.
+        known = spark.read.parquet(rows_path).select(*sig.SAMPLE_COLUMNS)
+        known = known.withColumn("window_idx", window_of).join(touched, ["session_id", "window_idx"], "left_semi")
+        windows = sig.window_groups(known.drop("window_idx"), window_sec)
+        channels = spark.read.parquet(channels_path).join(sessions, "session_id", "left_semi").groupBy(
+            "session_id").agg(F.countDistinct("channel").alias("n_channels"))
         filled = windows.withColumn("complete", sig.null_count("samples") == 0)
         agg = filled.groupBy("session_id", "window_idx").agg(
             F.sum(F.col("complete").cast("int")).alias("_complete")).join(channels, "session_id")
