@@ -9,6 +9,8 @@ primal Newton solve whose per-iteration sums are Spark aggregations.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -27,6 +29,15 @@ EN_L1_RATIO = 0.2
 RF_TREES = 300
 RF_DEPTH = 10
 
+# Memory for split histograms per task (MB): bounds each task's memory; more
+# node groups per tree level are processed when the forest is large.
+RF_HISTOGRAM_MB = 256
+
+# Training rows per partition of a forest's input.  Every partition builds a
+# full histogram for each node it touches, so a small input spread thin
+# multiplies that work; a large input still gets every core.
+RF_ROWS_PER_PARTITION = 1000
+
 # Kernel regressor settings: C and epsilon of the epsilon-insensitive loss.
 SVR_C = 2.0
 SVR_EPSILON = 0.05
@@ -168,15 +179,23 @@ def fit_model(train: DataFrame, name: str, label: str = "label", features: list[
             maxIter=10000, tol=1e-12, solver="normal",
         )
     else:
+        train = forest_input(train)
         est = RandomForestRegressor(
             featuresCol="features_vec", labelCol=label, predictionCol="prediction",
             numTrees=rf_trees, maxDepth=rf_depth, featureSubsetStrategy="all", bootstrap=True,
             subsamplingRate=1.0, minInstancesPerNode=1, maxBins=32, seed=seed,
-            maxMemoryInMB=1024, cacheNodeIds=True,
+            maxMemoryInMB=RF_HISTOGRAM_MB, cacheNodeIds=True,
         )
     return Pipeline(stages=[_assembler(features), est]).fit(train)
 
 
+def forest_input(train: DataFrame, rows_per_partition: int = RF_ROWS_PER_PARTITION) -> DataFrame:
+    """The training rows in ``ceil(n / rows_per_partition)`` partitions, at most the default parallelism."""
+    n = train.count()
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return train.repartition(max(1, min(cores, math.ceil(n / rows_per_partition))))
+
+
 def predict(model, df: DataFrame, keys: list[str], label: str | None = "label") -> DataFrame:
     """(keys..., y_true, y_pred) for the rows of ``df``."""
     out = model.transform(df)

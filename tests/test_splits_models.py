@@ -213,3 +213,26 @@ def test_approx_distinct_within_five_percent(spark, sf):
         assert got[site]["rows"] == rows
         assert abs(got[site]["subjects"] - subjects) <= 0.05 * subjects
         assert abs(got[site]["recordings"] - recordings) <= 0.05 * recordings
+
+
+def test_forest_importances_and_reload(spark, sf, tmp_path):
+    from cerebra.plans import regression as R
+
+    rows = spark.read.parquet(os.path.join(sf, "feature_windows.parquet"))
+    path = str(tmp_path / "forest")
+    got = R.random_forest_fit(rows, model_path=path).collect()
+    assert sorted(r["feature"] for r in got) == sorted(FEATURES)
+    assert all(r["importance"] >= 0 for r in got)
+    assert sum(r["importance"] for r in got) == pytest.approx(1.0)
+    assert [r["rank"] for r in got] == list(range(1, 9))
+    assert [r["importance"] for r in got] == sorted((r["importance"] for r in got), reverse=True)
+    data = R.composite_training_rows(rows)
+    def scores(frame):
+        pred = M.predict(M.load_model(path), frame, ["row_id"], label="composite")
+        return {r["row_id"]: r["y_pred"] for r in pred.collect()}
+
+    a, b = scores(data), scores(data.repartition(5))
+    assert a == b
+    y = {r["row_id"]: r["composite"] for r in data.collect()}
+    ids = sorted(a)
+    assert np.corrcoef([a[i] for i in ids], [y[i] for i in ids])[0, 1] > 0.9
