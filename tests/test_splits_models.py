@@ -236,3 +236,17 @@ def test_forest_importances_and_reload(spark, sf, tmp_path):
     y = {r["row_id"]: r["composite"] for r in data.collect()}
     ids = sorted(a)
     assert np.corrcoef([a[i] for i in ids], [y[i] for i in ids])[0, 1] > 0.9
+
+
+def test_label_regression_predicts_the_independent_label(spark, sf):
+    got = jobs.label_regression_holdout(spark, sf, "elastic_net")
+    row = M.regression_metrics(got).first()
+    assert row["r2"] > 0.2
+    feats = _features_pd(sf).dropna(subset=FEATURES)
+    labels = pd.read_parquet(os.path.join(sf, "window_targets.parquet"))
+    paired = feats.merge(labels, on="row_id")
+    split = jobs.group_holdout_split(spark, sf).toPandas()
+    test_ids = set(split.loc[split["is_test"], "row_id"]) & set(paired["row_id"])
+    assert {r["row_id"] for r in got.select("row_id").collect()} == test_ids
+    y = dict(zip(paired["row_id"], paired["composite"]))
+    assert all(r["y_true"] == y[r["row_id"]] for r in got.collect())
