@@ -83,6 +83,19 @@ def composite_dataset(features_df: DataFrame, features: list[str] = FEATURES) ->
     return z.select("row_id", "subject", "file", "window_idx", *features, composite(features).alias("composite"))
 
 
+def write_composite_dataset(features_df: DataFrame, out_dir: str, features: list[str] = FEATURES) -> None:
+    """Write the standardized features (``X``) and the composite target (``y``) as two tables keyed by row_id.
+
+    The dataset is written once and both tables are projected from that copy,
+    so the statistics are computed once and X and y always agree.
+    """
+    spark = features_df.sparkSession
+    composite_dataset(features_df, features).write.mode("overwrite").parquet(f"{out_dir}/dataset")
+    data = spark.read.parquet(f"{out_dir}/dataset")
+    data.select("row_id", "subject", "file", "window_idx", *features).write.mode("overwrite").parquet(f"{out_dir}/X")
+    data.select("row_id", "composite").write.mode("overwrite").parquet(f"{out_dir}/y")
+
+
 def fold_scaler_stats(rows: DataFrame, folds: DataFrame, features: list[str] = FEATURES, k: int | None = None) -> DataFrame:
     """Per fold f: n, mean, population sd and scale of each aligned feature over rows not in f.
 

@@ -98,6 +98,11 @@ def assemble_channels(samples: DataFrame) -> DataFrame:
     )
 
 
+def write_signals(signals: DataFrame, path: str) -> None:
+    """Write channel arrays partitioned by session, so readers of one recording prune the rest."""
+    signals.write.mode("overwrite").partitionBy("session_id").parquet(path)
+
+
 def window_length(fs: Column, window_sec: float) -> Column:
     """Samples per window: floor(window_sec * fs)."""
     return F.floor(F.lit(float(window_sec)) * fs).cast("int")

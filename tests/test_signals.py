@@ -98,3 +98,14 @@ def test_row_based_dropout_runs_match_a_scan(spark, block):
     want = _runs_by_scan([None if i in absent else v for i, v in enumerate(values)])
     assert sorted((r["start_idx"], r["length"]) for r in got if r["channel"] == "A") == want
     assert [(r["start_idx"], r["length"]) for r in got if r["channel"] == "dead"] == [(0, 9)]
+
+
+def test_signals_written_by_session_read_back_whole(spark, tmp_path):
+    rows = channel_rows(1, "S_2.edf", "A", "eeg", 2.0, [1.0, None, 3.0])
+    rows += channel_rows(2, "T_2.edf", "A", "eeg", 2.0, [4.0, 5.0])
+    signals = sig.assemble_channels(samples_frame(spark, rows))
+    sig.write_signals(signals, str(tmp_path / "signals"))
+    assert sorted(p.name for p in (tmp_path / "signals").iterdir() if p.name.startswith("session_id=")) == [
+        "session_id=1", "session_id=2"]
+    back = spark.read.parquet(str(tmp_path / "signals")).filter("session_id = 1").collect()
+    assert [r["samples"] for r in back] == [[1.0, None, 3.0]]

@@ -250,3 +250,17 @@ def test_label_regression_predicts_the_independent_label(spark, sf):
     assert {r["row_id"] for r in got.select("row_id").collect()} == test_ids
     y = dict(zip(paired["row_id"], paired["composite"]))
     assert all(r["y_true"] == y[r["row_id"]] for r in got.collect())
+
+
+def test_composite_dataset_written_as_x_and_y(spark, sf, tmp_path):
+    rows = spark.read.parquet(os.path.join(sf, "feature_windows.parquet"))
+    M.write_composite_dataset(rows, str(tmp_path))
+    x = spark.read.parquet(str(tmp_path / "X"))
+    y = spark.read.parquet(str(tmp_path / "y"))
+    assert x.columns == ["row_id", "subject", "file", "window_idx", *FEATURES]
+    assert y.columns == ["row_id", "composite"]
+    joined = x.join(y, "row_id").toPandas().set_index("row_id").sort_index()
+    want = jobs.composite_dataset(spark, sf).toPandas().set_index("row_id").sort_index()
+    assert list(joined.index) == list(want.index)
+    np.testing.assert_allclose(joined["composite"].to_numpy(float), want["composite"].to_numpy(float),
+                               rtol=1e-12, equal_nan=True)
