@@ -84,3 +84,18 @@ def test_focus_slots_in_the_sheet(spark, focus_folder, metric):
             assert slots == [None] * 12
         else:
             assert slots == [float(i) for i in range(1, 11)] + [None, None]
+
+
+def test_focus_run_writes_the_sheet_without_recordings(spark, focus_folder, tmp_path):
+    from builders import SAMPLE_DDL
+    from cerebra.plans.features import write_focus_run
+
+    folder, _ = focus_folder
+    sheet = spark.read.parquet(f"{folder}/subject_info.parquet")
+    out = str(tmp_path / "sheet")
+    write_focus_run(sheet, spark.createDataFrame([], SAMPLE_DDL), out)
+    back = spark.read.parquet(out).collect()
+    assert len(back) == 4
+    assert all(r["window11"] is None and r["window1"] == 1.0 for r in back)
+    with pytest.raises(Exception):
+        write_focus_run(sheet, spark.createDataFrame([], SAMPLE_DDL), out)
