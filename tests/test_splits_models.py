@@ -264,3 +264,23 @@ def test_composite_dataset_written_as_x_and_y(spark, sf, tmp_path):
     assert list(joined.index) == list(want.index)
     np.testing.assert_allclose(joined["composite"].to_numpy(float), want["composite"].to_numpy(float),
                                rtol=1e-12, equal_nan=True)
+
+
+def test_missing_feature_columns_are_named(spark, sf):
+    from cerebra.plans import regression as R
+
+    rows = spark.read.parquet(os.path.join(sf, "feature_windows.parquet")).drop("beta_power", "theta_rel_power")
+    with pytest.raises(ValueError, match="beta_power, theta_rel_power"):
+        R.foldwise_cv(rows, "elastic_net")
+
+
+def test_ambiguous_pairs_are_an_error(spark):
+    from cerebra.plans import regression as R
+
+    cols = ", ".join(f"{c} double" for c in FEATURES)
+    feats = spark.createDataFrame(
+        [(1, "a", "a_2.edf", 1, *[1.0] * 8), (1, "a", "a_2.edf", 1, *[2.0] * 8)],
+        f"row_id bigint, subject string, file string, window_idx int, {cols}")
+    labels = spark.createDataFrame([(1, 0.5)], "row_id bigint, composite double")
+    with pytest.raises(ValueError):
+        R.holdout_run(feats, labels, "elastic_net")
