@@ -153,10 +153,10 @@ def dropout_alerts(stream: DataFrame, work: str, checkpoint: str, min_len: int =
         known = spark.read.parquet(nulls_path).select(*SAMPLE_KEY).distinct()
         mine = known.join(touched, ["session_id", "channel"], "left_semi")
         runs = null_runs(mine).filter(F.col("length") >= min_len)
-        # Channels touched but left without long runs get an empty marker row.
+        # One row per run; a channel touched but left without long runs gets a
+        # marker row with a null start, so its older runs are superseded.
         marked = touched.join(runs, ["session_id", "channel"], "left")
-        write_version(marked.select("session_id", "channel", F.to_json(F.struct("start_idx", "length")).alias("run"))
-                      .groupBy("session_id", "channel").agg(F.collect_list("run").alias("runs")), alerts_path, batch_id)
+        write_version(marked.select("session_id", "channel", "start_idx", "length"), alerts_path, batch_id)
 
     writer = (deduplicated(stream, watermark).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(process))
@@ -164,11 +164,12 @@ def dropout_alerts(stream: DataFrame, work: str, checkpoint: str, min_len: int =
 
 
 def read_dropout_alerts(spark: SparkSession, work: str) -> DataFrame:
-    latest = read_latest(spark, f"{work}/alerts", ["session_id", "channel"])
-    runs = latest.select("session_id", "channel", F.explode("runs").alias("run"))
-    parsed = runs.select("session_id", "channel", F.from_json("run", "start_idx bigint, length bigint").alias("r"))
-    return parsed.filter(F.col("r.start_idx").isNotNull()).select(
-        "session_id", "channel", F.col("r.start_idx").alias("start_idx"), F.col("r.length").alias("length"))
+    """Runs of each channel's newest version (one row per run)."""
+    rows = spark.read.parquet(f"{work}/alerts")
+    newest = rows.groupBy("session_id", "channel").agg(F.max("batch_id").alias("batch_id"))
+    current = rows.join(newest, ["session_id", "channel", "batch_id"])
+    return current.filter(F.col("start_idx").isNotNull()).select(
+        "session_id", "channel", F.col("start_idx").cast("long"), F.col("length").cast("long"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
