@@ -123,16 +123,28 @@ def session_progress(stream: DataFrame, status: str, checkpoint: str, watermark:
     return _status_writer(agg, status, checkpoint, available_now)
 
 
-def null_runs(nulls: DataFrame) -> DataFrame:
+def null_runs(nulls: DataFrame, block: int = sig.RUN_BLOCK) -> DataFrame:
     """Maximal runs of consecutive positions among (session, channel, sample_idx) rows.
 
-    Gaps and islands: position minus its rank is constant within a run.
+    Positions are grouped in blocks of ``block``: within a block, position
+    minus its rank is constant along a run (gaps and islands), so no task
+    holds more than one block of a channel.  Pieces that end at a block's
+    last position and continue at the next block's first are then joined,
+    working on one small row per piece.
     """
-    rank = F.row_number().over(Window.partitionBy("session_id", "channel").orderBy("sample_idx"))
-    grouped = nulls.withColumn("_g", F.col("sample_idx") - rank)
-    return grouped.groupBy("session_id", "channel", "_g").agg(
-        F.min("sample_idx").alias("start_idx"), F.count(F.lit(1)).alias("length")
-    ).drop("_g")
+    key = ["session_id", "channel", "_blk"]
+    rows = nulls.select("session_id", "channel", "sample_idx").withColumn(
+        "_blk", F.floor(F.col("sample_idx") / block)).repartition(*key)
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy("sample_idx"))
+    pieces = rows.withColumn("_g", F.col("sample_idx") - rank).groupBy(*key, "_g").agg(
+        F.min("sample_idx").alias("start_idx"), F.max("sample_idx").alias("end_idx"))
+    order = Window.partitionBy("session_id", "channel").orderBy("start_idx")
+    starts_new = F.coalesce(F.col("start_idx") != F.lag("end_idx").over(order) + 1, F.lit(True))
+    numbered = pieces.withColumn("_run", F.sum(starts_new.cast("long")).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("session_id", "channel", "_run").agg(
+        F.min("start_idx").alias("start_idx"), (F.max("end_idx") - F.min("start_idx") + 1).alias("length")
+    ).drop("_run")
 
 
 def dropout_alerts(stream: DataFrame, work: str, checkpoint: str, min_len: int = 10,

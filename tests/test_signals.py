@@ -109,3 +109,13 @@ def test_signals_written_by_session_read_back_whole(spark, tmp_path):
         "session_id=1", "session_id=2"]
     back = spark.read.parquet(str(tmp_path / "signals")).filter("session_id = 1").collect()
     assert [r["samples"] for r in back] == [[1.0, None, 3.0]]
+
+
+@pytest.mark.parametrize("block", [4, 16, 65536])
+def test_null_runs_join_pieces_across_blocks(spark, block):
+    from cerebra.streaming.samples import null_runs
+
+    positions = [0, 1, 2, 3, 4, 5, 6, 7, 8, 20, 31, 32, 33, 34, 50]
+    df = spark.createDataFrame([(1, "A", p) for p in positions], "session_id bigint, channel string, sample_idx bigint")
+    got = sorted((r["start_idx"], r["length"]) for r in null_runs(df, block).collect())
+    assert got == [(0, 9), (20, 1), (31, 4), (50, 1)]
