@@ -29,3 +29,30 @@ def test_matches_reference_sql(spark, data_dir, job, sql, folder_name):
     folder = f"{data_dir}/{folder_name}"
     got, want = same(job(spark, folder), duck(folder), sql)
     assert got == want
+
+
+def test_manifest_upserts_in_any_batching_give_the_latest_lines(spark, data_dir):
+    import numpy as np
+
+    from cerebra.operators.tables import manifest_latest, merge_manifest
+    from cerebra.sources.tables import read_table
+
+    lines = read_table(spark, f"{data_dir}/odd", "recording_sessions")
+    want = sorted(tuple(r) for r in manifest_latest(lines).collect())
+    from pyspark.sql import functions as F
+
+    from pyspark.sql import Window
+
+    # A session's lines go to different batches by their recency rank, so an
+    # older line can arrive after the newer one.
+    rng = np.random.default_rng(4)
+    shift = int(rng.integers(1000))
+    recency = F.row_number().over(Window.partitionBy("session_id").orderBy(F.desc("uploaded_at")))
+    tagged = lines.withColumn("_batch", (recency + F.col("session_id") + shift) % 3)
+    split = tagged.groupBy("session_id").agg(F.countDistinct("_batch").alias("n")).filter("n > 1").count()
+    assert split > 0
+    for order in ([0, 1, 2], [2, 0, 1]):
+        table = tagged.filter(f"_batch = {order[0]}").drop("_batch")
+        for b in order[1:]:
+            table = merge_manifest(table, tagged.filter(f"_batch = {b}").drop("_batch"))
+        assert sorted(tuple(r) for r in table.collect()) == want
