@@ -284,3 +284,15 @@ def test_ambiguous_pairs_are_an_error(spark):
     labels = spark.createDataFrame([(1, 0.5)], "row_id bigint, composite double")
     with pytest.raises(ValueError):
         R.holdout_run(feats, labels, "elastic_net")
+
+
+def test_holdout_split_is_layout_independent_and_seeded(spark, sf):
+    from cerebra.operators.tables import distinct_features
+
+    rows = spark.read.parquet(os.path.join(sf, "feature_windows.parquet"))
+    a = {r["row_id"]: r["is_test"] for r in S.group_holdout_split(distinct_features(rows), "row_id", "subject").collect()}
+    moved = distinct_features(rows.repartition(11, "file"))
+    b = {r["row_id"]: r["is_test"] for r in S.group_holdout_split(moved, "row_id", "subject").collect()}
+    c = {r["row_id"]: r["is_test"] for r in S.group_holdout_split(moved, "row_id", "subject", seed=7).collect()}
+    assert a == b
+    assert a != c and sum(a.values()) > 0 and sum(c.values()) > 0
