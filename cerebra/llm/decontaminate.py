@@ -48,24 +48,23 @@ def _scan(df: DataFrame, lengths: list[int] | None, bits: object = None) -> Data
         for rows, texts in text_blocks(batches):
             words = find_words([t.lower() for t in texts], NOT_ALPHANUMERIC)
             counts = np.diff(words.bounds)
-            found: list[list[np.ndarray]] = []
-            for i, n in enumerate(counts):
-                if not n:
-                    continue
-                hashes = words.hashes[words.bounds[i]:words.bounds[i + 1]]
-                for length in lengths or [min(int(n), WINDOW_WORDS)]:
-                    if length > n:
-                        continue
-                    window, seed = _windows(hashes, length)
-                    at = np.arange(len(window))
-                    if bits is not None:
-                        slot = seed % np.uint64(FILTER_BITS)
-                        at = np.flatnonzero(bits.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
-                    if len(at):
-                        found.append([np.full(len(at), i), np.full(len(at), length), at, seed[at], window[at]])
-            row, length, first, seed, window = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 5
+            of_row = np.repeat(np.arange(len(texts)), counts)
+            found = [np.zeros((5, 0), np.int64)]
+            for length in lengths or np.unique(np.minimum(counts[counts > 0], WINDOW_WORDS)).tolist():
+                window, seed = _windows(words.hashes, length)
+                at = np.arange(len(window))
+                if bits is not None:
+                    slot = seed & np.uint64(FILTER_BITS - 1)
+                    at = np.flatnonzero(bits.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+                at = at[of_row[at] == of_row[at + length - 1]]  # not across texts
+                if lengths is None and length < WINDOW_WORDS:
+                    at = at[counts[of_row[at]] == length]
+                row = of_row[at]
+                found.append(np.stack([row, np.full(len(at), length), at - words.bounds[row], seed[at].view(np.int64), window[at].view(np.int64)]))
+            found = np.concatenate(found, axis=1)
+            row, length, first, seed, window = found[:, np.argsort(found[0], kind="stable")]
             offsets = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
-            fields = [pa.array(length.astype(np.int16)), pa.array(first), pa.array(seed.view(np.int64)), pa.array(window.view(np.int64))]
+            fields = [pa.array(length.astype(np.int16)), pa.array(first), pa.array(seed), pa.array(window)]
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(fields, fields=list(_WINDOW)))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), rows.column("row_key"), pa.array(counts.astype(np.int64)), lists],
