@@ -23,7 +23,7 @@ END_ID = 0
 # A space between two other characters starts a new word for the tokenizer, whatever they are.
 _WORD_START = re.compile(r" (?<=\S )(?=\S)")
 # Words whose ids a worker remembers.
-_REMEMBERED = 500_000
+_REMEMBERED = 1_000_000
 
 # Bytes of each of the four values that a control byte describes, two bits each, lowest first.
 _SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
