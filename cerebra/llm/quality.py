@@ -12,13 +12,13 @@ from cerebra.sources.tables import read_table
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# Squared distance that 1 in a million rows of a five-dimensional normal distribution exceeds.
-MAX_DISTANCE2 = 35.89
+# Squared distance that 1 in a thousand rows of a five-dimensional normal distribution exceeds.
+MAX_DISTANCE2 = 20.52
 # Share of a group's rows that its estimate must fit, and the median-to-variance factor for that share in five dimensions.
 FIT_SHARE = 0.75
 CONSISTENCY = 1.412
 # Groups with fewer rows share one estimate per language; languages with fewer are not judged.
-MIN_GROUP = 200
+MIN_GROUP = 50
 STEPS = 4
 # Distances are counted in this many logarithmic bins to find the share's limit.
 BINS_PER_E_FOLD = 200

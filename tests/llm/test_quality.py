@@ -37,7 +37,7 @@ def test_outliers_go_and_clean_documents_stay(spark):
     for i in range(1500):
         words = ["".join(rng.choice(letters) for _ in range(rng.randint(2, 9))) for _ in range(rng.randint(60, 900))]
         noise = i % 10 == 0
-        rows.append((i, " ".join(w + "#$%" if noise else w for w in words), "en", "big" if i % 3 else f"small{i % 30}"))
+        rows.append((i, " ".join(w + "#$%" if noise else w for w in words), "en", "big" if i % 3 else f"small{i % 90}"))
     rows.append((9001, " ".join(f"w{i}" for i in range(80)), "xx", None))
     got = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
     assert len(got) == len(rows)
