@@ -108,23 +108,29 @@ def fold_scaler_stats(rows: DataFrame, folds: DataFrame, features: list[str] = F
     aggs = []
     for c in features:
         d = F.col(c) - F.lit(shift[c] if shift[c] is not None else 0.0)
-        aggs += [F.count(c).alias(f"n_{c}"), F.sum(d).alias(f"s_{c}"), F.sum(d * d).alias(f"q_{c}")]
+        aggs += [F.count(c).alias(f"n_{c}"), F.sum(d).alias(f"s_{c}"), F.sum(d * d).alias(f"q_{c}"),
+                 F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
     per_fold = data.groupBy("fold").agg(*aggs)
-    stack = "stack({}, {}) as (feature, n_f, s_f, q_f)".format(
-        len(features), ", ".join(f"'{c}', n_{c}, s_{c}, q_{c}" for c in features))
+    stack = "stack({}, {}) as (feature, n_f, s_f, q_f, lo_f, hi_f)".format(
+        len(features), ", ".join(f"'{c}', n_{c}, s_{c}, q_{c}, lo_{c}, hi_{c}" for c in features))
     long = per_fold.selectExpr("fold", stack).withColumn(
         "shift", F.element_at(F.create_map(*[x for c in features for x in (F.lit(c), F.lit(shift[c]))]), F.col("feature")))
     from pyspark.sql import Window
 
     w = Window.partitionBy("feature")
+    before = w.orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
+    after = w.orderBy("fold").rowsBetween(1, Window.unboundedFollowing)
     tot = long.withColumns({
         "n": F.sum("n_f").over(w) - F.col("n_f"),
         "s": F.sum(F.coalesce("s_f", F.lit(0.0))).over(w) - F.coalesce("s_f", F.lit(0.0)),
         "q": F.sum(F.coalesce("q_f", F.lit(0.0))).over(w) - F.coalesce("q_f", F.lit(0.0)),
+        "lo": F.least(F.min("lo_f").over(before), F.min("lo_f").over(after)),
+        "hi": F.greatest(F.max("hi_f").over(before), F.max("hi_f").over(after)),
     })
     mean_d = F.col("s") / F.col("n")
     var = F.greatest(F.col("q") / F.col("n") - mean_d * mean_d, F.lit(0.0))
-    sd = F.when(F.col("n") > 0, F.sqrt(var))
+    # Differences of sums leave rounding errors; equal extremes show a constant feature exactly.
+    sd = F.when(F.col("n") > 0, F.when(F.col("lo") == F.col("hi"), F.lit(0.0)).otherwise(F.sqrt(var)))
     out = tot.select(
         F.col("fold").cast("int").alias("fold"), "feature", F.col("n").cast("long").alias("n"),
         F.when(F.col("n") > 0, F.col("shift") + mean_d).alias("mean"), sd.alias("sd"),

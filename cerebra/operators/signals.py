@@ -152,14 +152,17 @@ def tumbling_windows(samples: DataFrame, window_sec: float = 6.0) -> DataFrame:
     """Numbered non-overlapping windows of every channel.
 
     A partial tail is dropped: window w exists only if the channel reaches
-    position w*n - 1.  ``complete`` is true when no element is null.
+    position w*n - 1.  A window of which no row arrived has nulls only.
+    ``complete`` is true when no element is null.
     """
-    w = window_groups(samples, window_sec)
-    # The channel's last position comes from a partial aggregate (one row per
-    # channel) joined back, so no task ever holds all windows of a channel;
-    # adaptive execution broadcasts it when its measured size is small.
-    ends = samples.groupBy(*CHANNEL_KEY).agg(F.max("sample_idx").alias("_end"))
-    w = w.join(ends, CHANNEL_KEY).filter(F.col("window_idx").cast("long") * F.col("n") - 1 <= F.col("_end"))
+    w = window_groups(samples, window_sec).select(*CHANNEL_KEY, "window_idx", "samples")
+    # The windows a channel must have follow from its last position, a partial
+    # aggregate with one row per channel.
+    ends = samples.groupBy(*CHANNEL_KEY).agg(F.max("sample_idx").alias("_end"), window_length(F.min("fs"), window_sec).alias("n"))
+    due = ends.withColumn("_last", F.floor((F.col("_end") + 1) / F.col("n")).cast("int")).filter("_last >= 1")
+    due = due.select(*CHANNEL_KEY, "n", F.explode(F.sequence(F.lit(1), F.col("_last"))).alias("window_idx"))
+    absent = F.array_repeat(F.lit(None).cast("double"), F.col("n"))
+    w = due.join(w, [*CHANNEL_KEY, "window_idx"], "left").withColumn("samples", F.coalesce("samples", absent))
     return w.select(
         "session_id", "channel", "window_idx", "n",
         (null_count("samples") == 0).alias("complete"), "samples",
