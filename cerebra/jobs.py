@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cerebra.operators import models as M
-from cerebra.operators.joins import broadcast_if_small
 from cerebra.operators import signals as sig
 from cerebra.operators import spectral as sp
 from cerebra.operators import splits as S
@@ -94,7 +93,7 @@ def channel_topography(spark: SparkSession, folder: str) -> DataFrame:
     per = rows.groupBy("channel", "band").agg(
         F.count(F.lit(1)).alias("n_windows"), F.avg("power").alias("mean_power"))
     montage = read_table(spark, folder, "channel_montage").select("channel", "region", "x", "y", "z")
-    return per.join(broadcast_if_small(montage), "channel", "left")
+    return per.join(montage, "channel", "left")
 
 
 # ---------------------------------------------------------------- feature pipeline

@@ -14,23 +14,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-# Largest band table accepted; band names become columns at plan time.
-MAX_BANDS = 64
-
-
 def read_bands(spark: SparkSession, folder: str, preset: str) -> list[tuple[str, float, float]]:
     """Bands (name, low Hz, high Hz) of one preset from the ``band_definitions`` table.
 
-    The table is a fixed, small list; its size is checked before the rows are
-    brought to the driver, where they become column expressions.
+    The table is a short list of settings; its rows become column expressions.
     """
     from pyspark.sql import functions as F
 
     rows = read_table(spark, folder, "band_definitions").filter(F.col("preset") == preset).select(
         "band", "lo_hz", "hi_hz").distinct()
-    head = rows.orderBy("lo_hz", "band").limit(MAX_BANDS + 1).collect()
-    if len(head) > MAX_BANDS:
-        raise ValueError(f"more than {MAX_BANDS} bands in preset {preset!r}")
+    head = rows.orderBy("lo_hz", "band").collect()
     if not head:
         raise ValueError(f"no bands for preset {preset!r}")
     return [(r["band"], float(r["lo_hz"]), float(r["hi_hz"])) for r in head]

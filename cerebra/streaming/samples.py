@@ -2,8 +2,10 @@
 
 The stream carries sample rows (the ``eeg_samples`` schema) in arrival
 order.  Exact re-sent copies share every column, ``received_at`` included,
-so de-duplication keyed on (session, channel, position, received_at) with a
-watermark on ``received_at`` catches them with bounded state.
+so de-duplication is keyed on (session, channel, position, received_at).
+Every key is remembered unless a watermark is given: a site that was offline
+for hours loses no samples.  Keep this state in the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), as it grows with the stream.
 
 Results are kept in versioned status tables: each micro-batch appends its
 changed rows under ``batch_id=<n>`` (overwriting that folder if a batch is
@@ -28,9 +30,6 @@ SAMPLE_SCHEMA = (
 )
 SAMPLE_KEY = ["session_id", "channel", "sample_idx"]
 
-# How far behind the newest arrival a re-sent copy may still arrive.
-DEFAULT_WATERMARK = "1 hour"
-
 
 def sample_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Sample rows arriving as Parquet files in ``landing``."""
@@ -38,9 +37,14 @@ def sample_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -
             .parquet(landing))
 
 
-def deduplicated(stream: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Each re-sent row once; state older than the watermark is dropped."""
-    return stream.withWatermark("received_at", watermark).dropDuplicates([*SAMPLE_KEY, "received_at"])
+def deduplicated(stream: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Each re-sent row once, however late it arrives.
+
+    With ``watermark``, state older than that is dropped, and so are rows received before it.
+    """
+    if watermark:
+        stream = stream.withWatermark("received_at", watermark)
+    return stream.dropDuplicates([*SAMPLE_KEY, "received_at"])
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -65,7 +69,7 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def ingest_samples(stream: DataFrame, table: str, checkpoint: str, watermark: str = DEFAULT_WATERMARK,
+def ingest_samples(stream: DataFrame, table: str, checkpoint: str, watermark: str | None = None,
                    available_now: bool = True) -> StreamingQuery:
     """Append each distinct sample once to a Parquet table partitioned by session.
 
@@ -97,7 +101,7 @@ def _status_writer(agg: DataFrame, status: str, checkpoint: str, available_now:
 
 
 def late_rows(stream: DataFrame, status: str, checkpoint: str, bound_s: float = 600.0,
-              watermark: str = DEFAULT_WATERMARK, available_now: bool = True) -> StreamingQuery:
+              watermark: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Per session: distinct rows, rows later than ``bound_s`` and the first late arrival."""
     rows = deduplicated(stream, watermark)
     delay = F.unix_micros("received_at") - F.unix_micros("recorded_at")
@@ -110,7 +114,7 @@ def late_rows(stream: DataFrame, status: str, checkpoint: str, bound_s: float =
     return _status_writer(agg, status, checkpoint, available_now)
 
 
-def session_progress(stream: DataFrame, status: str, checkpoint: str, watermark: str = DEFAULT_WATERMARK,
+def session_progress(stream: DataFrame, status: str, checkpoint: str, watermark: str | None = None,
                      available_now: bool = True) -> StreamingQuery:
     """Per session and channel: distinct rows, furthest position, latest times."""
     rows = deduplicated(stream, watermark)
@@ -148,7 +152,7 @@ def null_runs(nulls: DataFrame, block: int = sig.RUN_BLOCK) -> DataFrame:
 
 
 def dropout_alerts(stream: DataFrame, work: str, checkpoint: str, min_len: int = 10,
-                   watermark: str = DEFAULT_WATERMARK, available_now: bool = True) -> StreamingQuery:
+                   watermark: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Runs of null values of at least ``min_len`` positions, kept current as rows arrive.
 
     Null-valued positions are kept in ``work``/nulls (partitioned by
@@ -197,7 +201,7 @@ def read_windows(spark: SparkSession, work: str) -> DataFrame:
 
 
 def window_band_power(stream: DataFrame, work: str, checkpoint: str, bands: list[tuple[str, float, float]],
-                      watermark: str = DEFAULT_WATERMARK, window_sec: float = 6.0,
+                      watermark: str | None = None, window_sec: float = 6.0,
                       available_now: bool = True) -> StreamingQuery:
     """Band powers of each 6 s window of task EEG channels, appended once when complete.
 
