@@ -17,17 +17,23 @@ from cerebra.sources.tables import read_table
 WINDOW_WORDS = 13
 # Words in an anchor.
 ANCHOR_WORDS = 5
+# Frequent anchors are looked for in this share of the documents ...
+SAMPLE = 0.01
+# ... where they have at least so many fragments.
+FREQUENT_FRAGMENTS = 16
+# The most frequent anchors, up to this number, are spread over tasks; any other has less than one fragment in so many.
+MOST_FREQUENT = 10_000
 
-_WINDOW = np.dtype(np.uint32)
+_WINDOW = np.dtype(np.uint64)
 
 
-def _fragments(docs: DataFrame, length: int) -> DataFrame:
-    """Every window of ``length`` words, dealt by the anchor it selects.
+def _fragments(docs: DataFrame, length: int, frequent: np.ndarray, single: bool = False) -> DataFrame:
+    """Windows of ``length`` words with the anchor they select, without those of ``frequent`` anchors.
 
     A window selects the smallest anchor hash in it, so equal windows of any
     two documents have the same anchor.  Neighbouring windows mostly share one:
-    a row holds such a run, with 32 bits for each window, which tell apart the
-    windows around one 64-bit anchor.
+    a row holds such a run, with a hash of 64 bits for each window.  With
+    ``single`` there are only the windows of frequent anchors, a row for each.
     """
     anchor_words = min(ANCHOR_WORDS, length)
 
@@ -41,8 +47,9 @@ def _fragments(docs: DataFrame, length: int) -> DataFrame:
             row = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
             inside = row[:len(windows)] == row[length - 1:]
             new = np.concatenate([[True], (at[1:] != at[:-1]) | (row[1:len(windows)] != row[:len(windows) - 1])])
-            keep = np.flatnonzero(inside)
-            first = keep[new[keep] | np.concatenate([[True], np.diff(keep) > 1])[:len(keep)]]
+            often = np.isin(anchors[at[new]], frequent)[np.cumsum(new) - 1]
+            keep = np.flatnonzero(inside & (often == single))
+            first = keep if single else keep[new[keep] | np.concatenate([[True], np.diff(keep) > 1])[:len(keep)]]
             offsets = np.append(np.searchsorted(keep, first), len(keep)).astype(np.int32) * _WINDOW.itemsize
             data = windows[keep].astype(_WINDOW)
             yield pa.RecordBatch.from_arrays([
@@ -55,9 +62,28 @@ def _fragments(docs: DataFrame, length: int) -> DataFrame:
         run, "anchor long, doc_id long, first long, windows binary")
 
 
+def _frequent_anchors(docs: DataFrame, length: int) -> np.ndarray:
+    """Anchors with so many fragments that one task should not have them all."""
+    found = _fragments(docs.sample(SAMPLE, seed=1), length, np.zeros(0, np.uint64)).groupBy("anchor").count()
+    found = found.where(F.col("count") >= FREQUENT_FRAGMENTS).orderBy(F.desc("count")).limit(MOST_FREQUENT).toArrow()
+    return found["anchor"].to_numpy().view(np.uint64)
+
+
+def _frequent_spans(docs: DataFrame, length: int, frequent: np.ndarray) -> DataFrame:
+    """``repeated_spans`` of the windows around frequent anchors, a row for each window."""
+    windows = _fragments(docs, length, frequent, single=True)
+    earliest = windows.groupBy("anchor", "windows").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    # Joined by a struct, not by the grouping columns: the groups are dealt anew, so that Spark can split a window with many rows.
+    key = F.struct("anchor", "windows").alias("key")
+    earliest = earliest.where("earliest < latest").select(key, "earliest")
+    return windows.select(key, "doc_id", "first").join(earliest, "key").where("doc_id > earliest").select(
+        "doc_id", "first", F.col("first").alias("last"))
+
+
 def repeated_spans(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, first, last): runs of windows, by first word, that also start in a document of smaller doc_id."""
-    dealt = _fragments(docs, length).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    frequent = _frequent_anchors(docs, length)
+    dealt = _fragments(docs, length, frequent).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # First document of each window around the last anchor, which may go on in the next batch.
@@ -78,7 +104,7 @@ def repeated_spans(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
             at = np.arange(len(data)) - np.repeat(offsets[:-1] - offsets[0], sizes) + first[row]
             pick = shared[row]
             row, at = row[pick], at[pick]
-            key = mix(anchor[row].view(np.uint64) + data[pick].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            key = mix(anchor[row].view(np.uint64) + data[pick] * np.uint64(0x9E3779B97F4A7C15))
             keys, docs_ = np.concatenate([seen, key]), np.concatenate([seen_doc, doc[row]])
             distinct, where, back = np.unique(keys, return_index=True, return_inverse=True)  # the first has the smallest doc_id
             again = np.flatnonzero((docs_ > docs_[where][back])[len(seen):])
@@ -92,7 +118,8 @@ def repeated_spans(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
             keep = where[of_last[where]]
             last, seen, seen_doc = anchor[-1], keys[keep], docs_[keep]
 
-    return dealt.mapInArrow(run, "doc_id long, first long, last long")
+    spans = dealt.mapInArrow(run, "doc_id long, first long, last long")
+    return spans.union(_frequent_spans(docs, length, frequent)) if len(frequent) else spans
 
 
 def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
