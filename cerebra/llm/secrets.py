@@ -20,10 +20,13 @@ KINDS = {
 # Runs that may be keys of no known shape.
 CANDIDATE = r"[A-Za-z0-9+/_-]{24,}"
 
-# Alphabets of the encodings a run may be in, narrowest first.
+# Digits, then letters from rare to common in words: random characters are even in any order, those of words are not in this one.
+_RARE_FIRST = "0123456789qjxzwvkfybhgmpudclosntraie"
+# Alphabets of the encodings a run may be in, narrowest first.  Lower-case hex runs are of a known shape.
 ENCODINGS = {
-    "hex": "0123456789abcdef",
-    "upper": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "upper_hex": "0123456789ABCDEF",
+    "lower": _RARE_FIRST,
+    "upper": _RARE_FIRST.upper(),
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 # Share of runs found not to be random that may be random after all.
@@ -63,7 +66,7 @@ def _randomness(runs: DataFrame) -> DataFrame:
     the middle (runs test) and how much neighbours resemble (serial correlation).
     """
     plain = F.translate("run", "_-", "/+")
-    encoding = F.when(plain.rlike("^[0-9a-f]+$"), "hex").when(plain.rlike("^[0-9A-Z]+$"), "upper").otherwise("base64")
+    encoding = F.coalesce(*(F.when(plain.rlike(f"^[{alphabet}]+$"), name) for name, alphabet in ENCODINGS.items()))
     # An expression inside a lambda runs for each character, so each alphabet is a constant there.
     places = F.coalesce(*(F.when(encoding == name, F.transform(F.split(plain, ""), lambda c: (
         F.call_function("locate", c, F.lit(alphabet)) - 0.5) / len(alphabet))) for name, alphabet in ENCODINGS.items()))
