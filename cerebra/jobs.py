@@ -190,8 +190,9 @@ def feature_label_pairing(spark: SparkSession, folder: str) -> DataFrame:
     return T.feature_label_pairing(_features(spark, folder), read_table(spark, folder, "window_targets"))
 
 
-def feature_table_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    return T.feature_table_pivot(_features(spark, folder))
+def feature_table_pivot(spark: SparkSession, folder: str, conflicts: str | None = None) -> DataFrame:
+    """The wide table; rows that lose a window to another go to ``conflicts``, by default a new feature-conflicts folder."""
+    return T.feature_table_pivot(_features(spark, folder), conflicts=conflicts or new_work_dir(spark, "feature-conflicts"))
 
 
 def feature_score_slots(spark: SparkSession, folder: str) -> DataFrame:

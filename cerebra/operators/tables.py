@@ -8,7 +8,7 @@ the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cerebra.functions.columns import (
@@ -261,22 +261,37 @@ def duplicate_window_keys(features: DataFrame) -> DataFrame:
     return rows.groupBy("subject", "file", "window_idx").agg(F.count(F.lit(1)).alias("n_rows")).filter("n_rows > 1")
 
 
-def feature_table_pivot(features: DataFrame, n_windows: int | None = None, strict: bool = False) -> DataFrame:
+def _whole_row(features: DataFrame) -> Column:
+    """All columns as one struct that sorts by row_id first."""
+    return F.struct("row_id", *(c for c in features.columns if c != "row_id"))
+
+
+def window_conflicts(features: DataFrame) -> DataFrame:
+    """The distinct rows that ``feature_table_pivot`` leaves out because another one fills their window."""
+    rows = features.distinct().filter(F.col("subject").isNotNull() & F.col("file").isNotNull())
+    slot = Window.partitionBy("subject", "file", "window_idx").orderBy(_whole_row(features))
+    return rows.withColumn("_place", F.row_number().over(slot)).filter("_place > 1").drop("_place")
+
+
+def feature_table_pivot(features: DataFrame, n_windows: int | None = None, strict: bool = False,
+                        conflicts: str | None = None) -> DataFrame:
     """One row per (subject, file) with five columns per window.
 
     With ``strict`` the job fails when two distinct rows share subject, file
-    and window_idx.  Otherwise such a slot takes the row with the smallest
-    row_id (``duplicate_window_keys`` lists them), chosen inside the pivot's
-    single aggregation through the minimum of a (row_id, value) struct.
+    and window_idx.  Otherwise the row with the smallest row_id fills all five
+    columns, and the others are written to the new table ``conflicts``, if that
+    path is given; ``window_conflicts`` returns them too.
     """
     from cerebra.plans.features import WIDE_FIELDS, max_window
 
     rows = features.distinct().filter(F.col("subject").isNotNull() & F.col("file").isNotNull())
     if strict and duplicate_window_keys(features).limit(1).count():
         raise ValueError("two feature rows share subject, file and window_idx")
+    if conflicts is not None:
+        window_conflicts(features).write.parquet(conflicts)
     n = max_window(rows) if n_windows is None else n_windows
     exprs = [
-        F.min(F.when(F.col("window_idx") == i, F.struct("row_id", F.col(src).alias("v"))))["v"].alias(f"Window{i}_{suffix}")
+        F.min(F.when(F.col("window_idx") == i, _whole_row(features)))[src].alias(f"Window{i}_{suffix}")
         for i in range(1, n + 1) for suffix, src in WIDE_FIELDS
     ]
     if not exprs:

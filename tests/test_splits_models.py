@@ -186,6 +186,28 @@ def test_feature_table_pivot_matches_pandas(spark, sf):
                                        want[(src, i)].to_numpy(float), rtol=1e-12, equal_nan=True)
 
 
+def test_pivoted_and_conflicting_rows_make_up_the_input(spark, sf, tmp_path):
+    wide = jobs.feature_table_pivot(spark, sf, str(tmp_path / "conflicts")).toPandas().set_index(["subject", "file"])
+    lost = spark.read.parquet(str(tmp_path / "conflicts")).toPandas()
+    rows = pd.read_parquet(os.path.join(sf, "feature_windows.parquet")).drop_duplicates().dropna(subset=["subject", "file"])
+    assert len(lost) > 0 and set(lost["row_id"]) < set(rows["row_id"])
+    pivoted = rows[~rows["row_id"].isin(lost["row_id"])]
+    assert len(pivoted) + len(lost) == len(rows)
+    assert not pivoted.duplicated(["subject", "file", "window_idx"]).any()
+    for r in pivoted.itertuples():
+        np.testing.assert_equal(float(wide.at[(r.subject, r.file), f"Window{r.window_idx}_alpha"]), float(r.alpha_power))
+
+
+def test_one_row_fills_all_columns_of_a_window(spark):
+    from cerebra.operators import tables as T
+
+    ddl = ("row_id long, subject string, file string, window_idx int, alpha_power double, beta_power double, theta_power double, "
+           "alpha_beta_ratio double, theta_beta_ratio double")
+    rows = spark.createDataFrame([(1, "s", "f", 1, 1.0, 9.0, None, 1.0, 9.0), (1, "s", "f", 1, 2.0, 3.0, 4.0, 5.0, 6.0)], ddl)
+    assert tuple(T.feature_table_pivot(rows).first()) == ("s", "f", 1.0, 9.0, None, 1.0, 9.0)
+    assert [r.alpha_power for r in T.window_conflicts(rows).collect()] == [2.0]
+
+
 def test_approx_quantiles_within_rank_error(spark, sf):
     got = jobs.approx_feature_quantiles(spark, sf).collect()
     rows = _features_pd(sf)
