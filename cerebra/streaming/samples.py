@@ -200,56 +200,51 @@ def read_windows(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.parquet(f"{work}/windows").drop("batch_id")
 
 
-def window_band_power(stream: DataFrame, work: str, checkpoint: str, bands: list[tuple[str, float, float]],
-                      watermark: str | None = None, window_sec: float = 6.0,
-                      available_now: bool = True) -> StreamingQuery:
-    """Band powers of each 6 s window of task EEG channels, appended once when complete.
-
-    Rows are kept in ``work``/rows and the channels seen per session in
-    ``work``/channels, one folder per micro-batch.  Each micro-batch looks at
-    the windows it touched, and a window whose every position of
-    every channel seen for its session holds a value is finalized: its Welch
-    band powers (raw channel, own rate) are averaged over channels and
-    appended to ``work``/windows.  Finalized windows are remembered, so none
-    is appended twice.
-    """
-    spark = stream.sparkSession
-    rows_path, out_path, channels_path = f"{work}/rows", f"{work}/windows", f"{work}/channels"
+def store_task_rows(stream: DataFrame, work: str, checkpoint: str, watermark: str | None = None,
+                    available_now: bool = True) -> StreamingQuery:
+    """Keep the rows of task EEG channels in ``work``/rows, one folder per micro-batch, for ``finalize_windows``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         picked = batch.filter((F.col("channel_type") == "eeg") & is_task_file("file_name"))
-        picked.select(*sig.SAMPLE_COLUMNS).write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}")
-        picked.select("session_id", "channel").distinct().write.mode("overwrite").parquet(
-            f"{channels_path}/batch_id={batch_id}")
-        n = sig.window_length(F.col("fs"), window_sec)
-        window_of = (F.floor(F.col("sample_idx") / n) + 1).cast("int")
-        touched = picked.select("session_id", window_of.alias("window_idx")).distinct()
-        sessions = touched.select("session_id").distinct()
-        # Only the stored rows of windows this batch touched are grouped, so the
-        # work per batch follows the batch, not the length of the recordings.
-        known = spark.read.parquet(rows_path).select(*sig.SAMPLE_COLUMNS)
-        known = known.withColumn("window_idx", window_of).join(touched, ["session_id", "window_idx"], "left_semi")
-        windows = sig.window_groups(known.drop("window_idx"), window_sec)
-        channels = spark.read.parquet(channels_path).join(sessions, "session_id", "left_semi").groupBy(
-            "session_id").agg(F.countDistinct("channel").alias("n_channels"))
-        filled = windows.withColumn("complete", sig.null_count("samples") == 0)
-        agg = filled.groupBy("session_id", "window_idx").agg(
-            F.sum(F.col("complete").cast("int")).alias("_complete")).join(channels, "session_id")
-        ready = agg.filter(F.col("_complete") == F.col("n_channels")).select("session_id", "window_idx", "n_channels")
-        if _exists(spark, out_path):
-            done = spark.read.parquet(out_path).filter(F.col("batch_id") != batch_id)
-            ready = ready.join(done.select("session_id", "window_idx"), ["session_id", "window_idx"], "left_anti")
-        spectra = sp.window_spectra(filled.join(ready, ["session_id", "window_idx"], "left_semi"), "overlap")
-        per = sp.band_power_columns(spectra, bands, "integral")
-        powers = per.groupBy("session_id", "window_idx").agg(*[F.avg(c).alias(c) for c in ("theta", "alpha", "beta")])
-        out = ready.join(powers, ["session_id", "window_idx"]).select(
-            "session_id", "window_idx", F.col("n_channels").cast("int"),
-            F.col("theta").alias("theta_power"), F.col("alpha").alias("alpha_power"),
-            F.col("beta").alias("beta_power"),
-            (F.col("theta") / F.greatest(F.col("beta"), F.lit(1e-12))).alias("theta_beta_ratio"),
-        )
-        write_version(out, out_path, batch_id)
+        write_version(picked.select(*sig.SAMPLE_COLUMNS), f"{work}/rows", batch_id)
 
     writer = (deduplicated(stream, watermark).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(process))
     return _run(writer, available_now)
+
+
+def finalize_windows(spark: SparkSession, work: str, bands: list[tuple[str, float, float]],
+                     ended: DataFrame | None = None, window_sec: float = 6.0) -> None:
+    """Append the band powers of each complete 6 s window of the sessions that have ended, once each.
+
+    Any later row may bring a new channel, so only the end of a session tells
+    which channels its windows need.  ``ended`` (session_id) lists the sessions
+    that get no more rows; without it the whole stream has ended.  A window is
+    complete if every position of every channel of its session holds a value:
+    its Welch band powers (raw channel, own rate) are averaged over channels and
+    appended to ``work``/windows.  Windows that are there already are left out.
+    """
+    out_path = f"{work}/windows"
+    rows = spark.read.parquet(f"{work}/rows").select(*sig.SAMPLE_COLUMNS)
+    if ended is not None:
+        rows = rows.join(ended.select("session_id"), "session_id", "left_semi")
+    version = 0
+    if _exists(spark, out_path):
+        done = spark.read.parquet(out_path)
+        version = (done.agg(F.max("batch_id")).first()[0] or 0) + 1
+    channels = rows.groupBy("session_id").agg(F.countDistinct("channel").alias("n_channels"))
+    filled = sig.window_groups(rows, window_sec).withColumn("complete", sig.null_count("samples") == 0)
+    agg = filled.groupBy("session_id", "window_idx").agg(
+        F.sum(F.col("complete").cast("int")).alias("_complete")).join(channels, "session_id")
+    ready = agg.filter(F.col("_complete") == F.col("n_channels")).select("session_id", "window_idx", "n_channels")
+    if version:
+        ready = ready.join(done.select("session_id", "window_idx"), ["session_id", "window_idx"], "left_anti")
+    spectra = sp.window_spectra(filled.join(ready, ["session_id", "window_idx"], "left_semi"), "overlap")
+    per = sp.band_power_columns(spectra, bands, "integral")
+    powers = per.groupBy("session_id", "window_idx").agg(*[F.avg(c).alias(c) for c in ("theta", "alpha", "beta")])
+    write_version(ready.join(powers, ["session_id", "window_idx"]).select(
+        "session_id", "window_idx", F.col("n_channels").cast("int"),
+        F.col("theta").alias("theta_power"), F.col("alpha").alias("alpha_power"),
+        F.col("beta").alias("beta_power"),
+        (F.col("theta") / F.greatest(F.col("beta"), F.lit(1e-12))).alias("theta_beta_ratio"),
+    ), out_path, version)
