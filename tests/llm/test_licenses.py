@@ -1,5 +1,7 @@
 """Licence notices and their inheritance along made-up paths."""
 
+import textwrap
+
 from cerebra.llm import licenses
 
 
@@ -24,6 +26,26 @@ def test_nearest_licence_file_counts(spark):
         (5, "CC-BY-NC-4.0", None), (6, None, None), (7, "GPL-3.0-only", "a/b"), (8, None, None), (9, None, None), (9, None, None)]
 
 
+def test_whole_licences_and_wrapped_notices(spark):
+    prose = "The river runs past the old mill under the bridge. " * 5
+    whole = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
+    files = [(f"{name}/LICENSE", "Copyright (c) 2020 Jane Doe and others\n\n" + text) for name, text in whole.items()]
+    files += [(f"{name}/src/main.txt", prose) for name in whole]
+    wrapped = {name: "\n".join(f" * {line}" for line in textwrap.wrap(text, 60)) for name, text in licenses.HEADERS}
+    files += [(f"header/{name}", f"/*\n * Copyright 2020 Jane Doe\n{text}\n */\n\n{prose}") for name, text in wrapped.items()]
+    files += [("header/GPL-3.0-only", f"{prose}\nThis work is licensed under the GNU\nGeneral Public License, version 3\n{prose}")]
+    # A made-up twin of a long licence under another title.
+    files += [("twin/LICENSE", whole["GPL-3.0-only"].replace("GNU GENERAL", "GNU AFFERO GENERAL")), ("twin/main.txt", prose)]
+    got = {r.path: r for r in licenses.file_licenses(spark.createDataFrame(
+        [(i, *f) for i, f in enumerate(files)], "id long, path string, text string")).collect()}
+    for name in whole:
+        assert got[f"{name}/LICENSE"].license == name
+        assert (got[f"{name}/src/main.txt"].license, got[f"{name}/src/main.txt"].inherited_from) == (name, name)
+    for name in [*wrapped, "GPL-3.0-only"]:
+        assert got[f"header/{name}"].license == name
+    assert got["twin/main.txt"].license is None
+
+
 def test_notices_in_documents(spark, documents, odd_docs):
     text = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{documents}/documents.parquet").collect()}
     got = {r.doc_id: r for r in licenses.document_licenses(spark, documents).collect()}
