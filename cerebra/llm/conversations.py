@@ -23,17 +23,22 @@ Node = tuple[list[int], list[str]]
 END: Node = ([0, 2 * INSERT, INSERT, 0], ["", "I", "I", ""])
 
 
+def _plain(turns: DataFrame) -> DataFrame:
+    """The columns of ``turns`` that matter here, with null roles and texts as empty ones."""
+    return turns.select("conv_id", F.col("turn").cast("long").alias("turn"),
+                        *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
+
+
 def placed_turns(turns: DataFrame) -> DataFrame:
-    """``turns`` (conv_id, turn, role, text) with position in the conversation and first fault.
+    """``turns`` with position in the conversation and first fault.
 
     Turns are ordered by turn (null first), role and text.  ``fault`` is blank
     for a text without a visible character, duplicate for a role and text seen
     earlier, truncated for a text that does not end in ``.``, ``!`` or ``?``,
-    else null.  Null roles and texts count as empty.
+    else null.
     """
-    turns = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    order = [F.asc_nulls_first("turn"), "role", "text"]
-    turns = turns.withColumn("position", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)))
+    turns = turns.withColumn("position", F.row_number().over(
+        Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "text")))
     copy_no = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("position"))
     shown = F.rtrim("text", F.lit(SPACES))
     return turns.withColumn("fault", F.when(shown == "", "blank").when(copy_no > 1, "duplicate")
@@ -92,9 +97,6 @@ def walk(signature: str, nodes: list[Node]) -> tuple[int, str, list[int], list[s
     return cost, "".join(audit), source, roles
 
 
-REPAIRS = "conv_id {}, cost long, audit string, source array<int>, roles array<string>"
-
-
 def _repairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repairs of conversations that come sorted by their reversed signature.
 
@@ -103,7 +105,7 @@ def _repairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     last, nodes, repair = "", [END], walk("", [END])
     for batch in batches:
-        found = []
+        found, kept = [], [c for c in batch.schema.names if c != "backwards"]
         for backwards in batch.column("backwards").to_pylist():
             if backwards != last:
                 shared = next((i for i, (a, b) in enumerate(zip(last, backwards)) if a != b), min(len(last), len(backwards)))
@@ -114,9 +116,42 @@ def _repairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found.append(repair)
         cost, audit, source, roles = zip(*found) if found else ((), (), (), ())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("conv_id"), pa.array(cost, pa.int64()), pa.array(audit, pa.string()),
+            [*(batch.column(c) for c in kept), pa.array(cost, pa.int64()), pa.array(audit, pa.string()),
              pa.array(source, pa.list_(pa.int32())), pa.array(roles, pa.list_(pa.string()))],
-            ["conv_id", "cost", "audit", "source", "roles"])
+            [*kept, "cost", "audit", "source", "roles"])
+
+
+def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repaired turns.  Before the turns of each conversation comes a row with its edits."""
+    conv_id, edits, position, done = None, [], 0, 0
+    names = {"u": "user", "a": "assistant"}
+
+    def inserted_last() -> list[tuple]:
+        return [(conv_id, i + 1, names[edits[i][1]], "") for i in range(done, len(edits))]
+
+    def rows(out: list[tuple], like: pa.RecordBatch) -> pa.RecordBatch:
+        columns = list(zip(*out)) or [()] * 4
+        types = [like.schema.field("conv_id").type, pa.int32(), pa.string(), pa.string()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["conv_id", "position", "role", "text"])
+
+    batch = None
+    for batch in batches:
+        out = []
+        for key, role, text, sources, roles in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text", "source", "roles"))):
+            if sources is not None:
+                out += inserted_last()
+                conv_id, edits, position, done = key, list(zip(sources, roles)), 0, 0
+                continue
+            position += 1
+            while done < len(edits) and edits[done][0] in (0, position):
+                source, letter = edits[done]
+                done += 1
+                out.append((conv_id, done, names.get(letter, role), text if source else ""))
+                if source:
+                    break
+        yield rows(out, batch)
+    if batch is not None:
+        yield rows(inserted_last(), batch)
 
 
 def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -133,7 +168,7 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     and truncated, its turns by first fault; illegal, neighbours whose roles may
     not follow each other; cost; and audit, the initials of the edits (Keep,
     Rerole, Delete, Insert) in order.  The repaired turns are conv_id, position,
-    role and text.
+    role and text; those of a conversation follow each other in one partition.
 
     Rows without conv_id are one conversation.  Null roles and texts count as
     empty; repeated rows are duplicates; an empty table gives empty results;
@@ -142,30 +177,30 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     spark = turns.sparkSession
     folder = new_work_dir(spark, "conversations")
-    placed_turns(turns).write.parquet(f"{folder}/placed")
-    placed = spark.read.parquet(f"{folder}/placed")
+    turns = _plain(turns)
 
     in_order = Window.partitionBy("conv_id").orderBy("position")
     both = F.concat(F.left(F.lag("role").over(in_order), F.lit(1)), F.left("role", F.lit(1)))
-    seen = placed.select("conv_id", "position", "turn", "fault", _signature(F.col("role"), F.col("fault")).alias("letter"),
-                         (F.lag("position").over(in_order).isNotNull() & ~both.isin("su", "ua", "au")).alias("illegal"),
-                         (F.col("turn").isNotNull() & ~F.col("turn").eqNullSafe(F.lag("turn").over(in_order))).alias("new_turn"))
+    seen = placed_turns(turns).select(
+        "conv_id", "position", "turn", "fault", _signature(F.col("role"), F.col("fault")).alias("letter"),
+        (F.lag("position").over(in_order).isNotNull() & ~both.isin("su", "ua", "au")).alias("illegal"),
+        (F.col("turn").isNotNull() & ~F.col("turn").eqNullSafe(F.lag("turn").over(in_order))).alias("new_turn"))
     letters = F.sort_array(F.collect_list(F.struct((-F.col("position")).alias("from_end"), "letter")))
-    reports = seen.groupBy("conv_id").agg(
+    seen.groupBy("conv_id").agg(
         F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_if("new_turn"), F.lit(0)).alias("gaps"),
         *(F.count_if(F.col("fault") == f).alias(f) for f in ("blank", "duplicate", "truncated")),
-        F.count_if("illegal").alias("illegal"), F.array_join(letters["letter"], "").alias("backwards"))
-    reports.write.parquet(f"{folder}/reports")
+        F.count_if("illegal").alias("illegal"), F.array_join(letters["letter"], "").alias("backwards")).write.parquet(f"{folder}/reports")
     reports = spark.read.parquet(f"{folder}/reports")
 
-    dealt = reports.select("conv_id", "backwards").repartitionByRange("backwards", "conv_id").sortWithinPartitions("backwards")
-    dealt.mapInArrow(_repairs, REPAIRS.format(placed.schema["conv_id"].dataType.simpleString())).write.parquet(f"{folder}/repairs")
+    dealt = reports.repartitionByRange("backwards", "conv_id").sortWithinPartitions("backwards")
+    kept = [f for f in reports.schema if f.name != "backwards"]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
+    dealt.mapInArrow(_repairs, f"{schema}, cost long, audit string, source array<int>, roles array<string>").write.parquet(f"{folder}/repairs")
     repairs = spark.read.parquet(f"{folder}/repairs")
 
-    same = F.col("r.conv_id").eqNullSafe(F.col("e.conv_id"))
-    report = reports.drop("backwards").alias("r").join(repairs.alias("e"), same).select("r.*", "cost", "audit")
-    edits = repairs.select("conv_id", F.posexplode(F.arrays_zip("source", F.col("roles").alias("role"))).alias("place", "turn"))
-    role = F.when(F.col("e.turn.role") == "u", "user").when(F.col("e.turn.role") == "a", "assistant").otherwise(F.col("r.role"))
-    repaired = edits.alias("e").join(placed.alias("r"), same & (F.col("e.turn.source") == F.col("r.position")), "left").select(
-        "e.conv_id", (F.col("place") + 1).alias("position"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return report, repaired
+    # The edits of a conversation come before its turns, which come in their order.
+    together = repairs.select("conv_id", "source", "roles").unionByName(turns, allowMissingColumns=True)
+    together = together.repartition("conv_id").sortWithinPartitions(
+        "conv_id", F.col("source").isNull(), F.asc_nulls_first("turn"), "role", "text")
+    repaired = together.mapInArrow(_apply, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, position int, role string, text string")
+    return repairs.drop("source", "roles"), repaired

@@ -285,7 +285,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
 
     sharing = classes.select("id", F.explode("rarest").alias("token"))
     sharing = sharing.withColumn("pivot", F.first("id").over(Window.partitionBy("token").orderBy("id")))
-    members = sharing.where("id <> pivot").select("pivot", "id").distinct()
+    members = stored(sharing.where("id <> pivot").select("pivot", "id").distinct(), "sharing")
     members = members.union(members.select("pivot", F.col("pivot").alias("id")).distinct())
     members = stored(members.join(classes.select("id", "n_shingles", "sketch"), "id"), "members")
     large = members.groupBy("pivot").count().where(F.col("count") > REGION_DOCS).select("pivot")
