@@ -16,6 +16,7 @@ from cerebra.operators import signals as sig
 from cerebra.operators import spectral as sp
 from cerebra.operators import splits as S
 from cerebra.operators import tables as T
+from cerebra.plans import exports as ex
 from cerebra.plans import features as fe
 from cerebra.plans import regression as rg
 from cerebra.plans import uploads as PU
@@ -281,6 +282,14 @@ def label_regression_holdout(spark: SparkSession, folder: str, model: str = "rf"
 
 # ---------------------------------------------------------------- uploads
 
+def holdout_eval_keyless(spark: SparkSession, folder: str, model: str = "rf", grouped: bool = True) -> DataFrame:
+    return ex.holdout_eval_exports(read_table(spark, folder, "export_files"), new_work_dir(spark, "export-holdout"), model, grouped)
+
+
+def aligned_csv_foldwise(spark: SparkSession, folder: str, model: str = "rf", aligned: bool = True) -> DataFrame:
+    return ex.foldwise_exports(read_table(spark, folder, "export_files"), new_work_dir(spark, "export-folds"), model, aligned)
+
+
 def _uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "upload_files")
 

@@ -45,9 +45,9 @@ SVR_EPSILON = 0.05
 
 # ---------------------------------------------------------------- alignment and scaling
 
-def align_signs(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """Multiply each feature by its direction sign (+1 beta features, -1 the rest)."""
-    return df.withColumns({c: F.col(c).cast("double") * F.lit(DIRECTION.get(c, 1.0)) for c in features})
+def align_signs(df: DataFrame, features: list[str] = FEATURES, aligned: bool = False) -> DataFrame:
+    """Multiply each feature by its direction sign (+1 beta features, -1 the rest), unless they are ``aligned`` already."""
+    return df.withColumns({c: F.col(c).cast("double") * F.lit(1.0 if aligned else DIRECTION.get(c, 1.0)) for c in features})
 
 
 def global_stats(df: DataFrame, features: list[str] = FEATURES) -> dict[str, tuple[float, float]]:
@@ -96,14 +96,14 @@ def write_composite_dataset(features_df: DataFrame, out_dir: str, features: list
     data.select("row_id", "composite").write.mode("overwrite").parquet(f"{out_dir}/y")
 
 
-def fold_scaler_stats(rows: DataFrame, folds: DataFrame, features: list[str] = FEATURES, k: int | None = None) -> DataFrame:
+def fold_scaler_stats(rows: DataFrame, folds: DataFrame, features: list[str] = FEATURES, aligned: bool = False) -> DataFrame:
     """Per fold f: n, mean, population sd and scale of each aligned feature over rows not in f.
 
     Computed from per-fold shifted sums in one aggregation: the totals minus a
     fold's own sums give its training sums.  The shift (the overall mean)
     keeps the variance free of cancellation.
     """
-    data = align_signs(rows, features).join(folds.select("row_id", "fold"), "row_id")
+    data = align_signs(rows, features, aligned).join(folds.select("row_id", "fold"), "row_id")
     shift = {c: v[0] for c, v in global_stats(data, features).items()}
     aggs = []
     for c in features:
@@ -138,7 +138,8 @@ def fold_scaler_stats(rows: DataFrame, folds: DataFrame, features: list[str] = F
     return out.withColumn("scale", F.when(F.col("sd").isNull() | (F.col("sd") == 0), F.lit(1.0)).otherwise(F.col("sd")))
 
 
-def fold_standardized_rows(rows: DataFrame, folds: DataFrame, stats: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+def fold_standardized_rows(rows: DataFrame, folds: DataFrame, stats: DataFrame, features: list[str] = FEATURES,
+                           aligned: bool = False) -> DataFrame:
     """Every row standardized with every fold's training statistics (k rows per row).
 
     The statistics table has k x 8 rows; it is pivoted to one row per fold
@@ -153,7 +154,7 @@ def fold_standardized_rows(rows: DataFrame, folds: DataFrame, stats: DataFrame,
         )
     ])
     k = int(stats.agg(F.max("fold")).first()[0] or 0)
-    data = align_signs(rows, features).join(folds.select("row_id", F.col("fold").alias("own_fold")), "row_id")
+    data = align_signs(rows, features, aligned).join(folds.select("row_id", F.col("fold").alias("own_fold")), "row_id")
     copies = data.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(max(k, 1)))))
     paired = copies.join(F.broadcast(wide), "fold")
     z = paired.withColumns({c: (F.col(c) - F.col(f"m_{c}")) / F.col(f"c_{c}") for c in features})
@@ -208,6 +209,15 @@ def fit_model(train: DataFrame, name: str, label: str = "label", features: list[
     return Pipeline(stages=[_assembler(features), est]).fit(train)
 
 
+def model_params(name: str, rf_trees: int = RF_TREES, rf_depth: int = RF_DEPTH) -> dict:
+    """The settings that ``fit_model`` uses, for reports."""
+    return {
+        "rf": {"trees": rf_trees, "max_depth": rf_depth, "features_per_split": "all"},
+        "elastic_net": {"alpha": EN_ALPHA, "l1_ratio": EN_L1_RATIO},
+        "svr": {"kernel": "rbf", "c": SVR_C, "epsilon": SVR_EPSILON},
+    }[name]
+
+
 def forest_input(train: DataFrame, rows_per_partition: int = RF_ROWS_PER_PARTITION) -> DataFrame:
     """The training rows in ``ceil(n / rows_per_partition)`` partitions, at most the default parallelism."""
     n = train.count()

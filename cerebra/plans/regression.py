@@ -67,20 +67,23 @@ def assign_folds(rows: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     return S.shuffled_kfold_assign(rows, "row_id", k, seed)
 
 
-def foldwise_standardized(features: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+def foldwise_standardized(features: DataFrame, k: int = 5, seed: int = 42, aligned: bool = False) -> DataFrame:
     """k standardized copies of the kept rows with the fold-specific composite."""
     rows = complete_rows(features)
     folds = _materialize(assign_folds(rows, k, seed), "folds")
-    stats = M.fold_scaler_stats(rows, folds)
-    return M.fold_standardized_rows(rows, folds, stats)
+    stats = M.fold_scaler_stats(rows, folds, aligned=aligned)
+    return M.fold_standardized_rows(rows, folds, stats, aligned=aligned)
 
 
-def foldwise_run(features: DataFrame, model: str = "rf", k: int = 5, seed: int = 42,
+def foldwise_run(features: DataFrame, model: str = "rf", k: int = 5, seed: int = 42, aligned: bool = False,
                  **fit_args) -> tuple[DataFrame, DataFrame]:
-    """(per-fold metrics, test predictions) of fold-wise cross-validation."""
+    """(per-fold metrics, test predictions) of fold-wise cross-validation.
+
+    ``aligned`` says that each feature already grows with concentration, so that no sign is changed.
+    """
     if model not in M.MODEL_NAMES:
         raise ValueError(f"unknown model {model!r}")
-    std = _materialize(foldwise_standardized(features, k, seed), "fold-rows")
+    std = _materialize(foldwise_standardized(features, k, seed, aligned), "fold-rows")
     folds = [r[0] for r in std.select("fold").distinct().orderBy("fold").collect()]
 
     def fold_predictions(f: int) -> DataFrame:
@@ -105,15 +108,20 @@ def foldwise_predictions(features: DataFrame, model: str = "rf", k: int = 5, see
     return pred.select("row_id", F.col("fold").cast("int"), "y_true", "y_pred")
 
 
-def write_foldwise_outputs(features: DataFrame, out_dir: str, model: str = "rf", k: int = 5, seed: int = 42) -> dict:
+def write_foldwise_outputs(features: DataFrame, out_dir: str, model: str = "rf", k: int = 5, seed: int = 42,
+                           **run_args) -> dict:
     """Fold metrics and predictions as CSV, and the JSON run report; no model is saved."""
-    metrics, pred = foldwise_run(features, model, k, seed)
+    return write_fold_report(*foldwise_run(features, model, k, seed, **run_args), out_dir, model)
+
+
+def write_fold_report(metrics: DataFrame, pred: DataFrame, out_dir: str, model: str) -> dict:
+    """Results of ``foldwise_run`` as CSV tables and a JSON report."""
     metrics.orderBy("fold").write.mode("overwrite").csv(f"{out_dir}/cv_fold_metrics", header=True)
     pred.write.mode("overwrite").csv(f"{out_dir}/cv_predictions", header=True)
     summary = M.summarize_folds(metrics).first().asDict()
-    report = {"mode": "foldwise", "model": model, "cv": summary,
+    report = {"mode": "foldwise", "model": model, "model_params": M.model_params(model), "cv": summary,
               "note": "target is the mean of the fold's standardized inputs"}
-    write_json(features.sparkSession, report, f"{out_dir}/metrics")
+    write_json(pred.sparkSession, report, f"{out_dir}/metrics")
     return report
 
 
@@ -161,19 +169,25 @@ def paired_rows(features: DataFrame, targets: DataFrame) -> tuple[DataFrame, lis
 
 
 def holdout_run(features: DataFrame, targets: DataFrame, model: str = "rf", test_size: float = 0.2,
-                seed: int = 42, k: int = 5, out_dir: str | None = None, **fit_args) -> DataFrame:
-    """Subject holdout, k-fold CV on the training part, final fit, test scores.
+                seed: int = 42, k: int = 5, out_dir: str | None = None, grouped: bool = True, **fit_args) -> DataFrame:
+    """Scores of ``holdout_rows`` over the feature rows that have a label, in one row."""
+    return holdout_rows(*paired_rows(features, targets), model, test_size, seed, k, out_dir, grouped, **fit_args)[0]
 
-    Without a ``subject`` column the split and the folds are by row instead.
+
+def holdout_rows(paired: DataFrame, cols: list[str], model: str = "rf", test_size: float = 0.2, seed: int = 42, k: int = 5,
+                 out_dir: str | None = None, grouped: bool = True, **fit_args) -> tuple[DataFrame, DataFrame]:
+    """Subject holdout, k-fold CV on the training part, final fit: (scores in one row, test predictions).
+
+    ``paired`` holds row_id, label and the feature columns ``cols``.  Without a
+    ``subject`` column, or with ``grouped`` off, the split and the folds are by row.
 
     With ``out_dir``: the model, test predictions, forest importances and a
     JSON report are written there.
     """
     if model not in M.MODEL_NAMES:
         raise ValueError(f"unknown model {model!r}")
-    spark = features.sparkSession
-    paired, cols = paired_rows(features, targets)
-    grouped = "subject" in paired.columns
+    spark = paired.sparkSession
+    grouped = grouped and "subject" in paired.columns
     if grouped:
         split = S.group_holdout_split(paired, "row_id", "subject", test_size, seed)
     else:
@@ -200,7 +214,7 @@ def holdout_run(features: DataFrame, targets: DataFrame, model: str = "rf", test
     for m in cv_metrics[1:]:
         cv = cv.unionByName(m)
     cv_sum = M.summarize_folds(cv).first()
-    pred = M.predict(final, test, ["row_id"])
+    pred = _materialize(M.predict(final, test, ["row_id"]), "holdout-predictions")
     test_m = M.regression_metrics(pred).first()
     n_train = train.count()
     row = (model, n_train, test_m["n_test"] or 0, test_m["mse"], test_m["r2"], cv_sum["r2_mean"], cv_sum["r2_std"],
@@ -208,13 +222,14 @@ def holdout_run(features: DataFrame, targets: DataFrame, model: str = "rf", test
     if out_dir:
         if model != "svr":
             M.save_model(final, f"{out_dir}/model")
-        pred.select("y_true", "y_pred").write.mode("overwrite").csv(f"{out_dir}/test_predictions", header=True)
+        pred.write.mode("overwrite").csv(f"{out_dir}/test_predictions", header=True)
         if model == "rf":
             spark.createDataFrame(M.importances(final, cols), "feature string, importance double, rank int") \
                 .orderBy(F.desc("importance")).coalesce(1).write.mode("overwrite").csv(
                     f"{out_dir}/feature_importances", header=True)
         write_json(spark, {
-            "mode": "holdout", "model": model, "params": {"test_size": test_size, "seed": seed, "cv_folds": k},
+            "mode": "holdout", "model": model, "params": {"test_size": test_size, "seed": seed, "cv_folds": k, "grouped": grouped},
+            "model_params": M.model_params(model, **fit_args),
             "test_mse": row[3], "test_r2": row[4],
             "cv": {"cv_folds": k, "r2_mean": row[5], "r2_std": row[6], "mse_mean": row[7], "mse_std": row[8]},
         }, f"{out_dir}/metrics")
@@ -222,7 +237,7 @@ def holdout_run(features: DataFrame, targets: DataFrame, model: str = "rf", test
         [row],
         "model string, n_train bigint, n_test bigint, test_mse double, test_r2 double, "
         "cv_r2_mean double, cv_r2_std double, cv_mse_mean double, cv_mse_std double",
-    )
+    ), pred
 
 
 def holdout_eval_csv(spark: SparkSession, x_path: str, y_path: str, model: str = "rf", out_dir: str | None = None,

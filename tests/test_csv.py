@@ -26,13 +26,25 @@ def test_pairing_follows_file_order(spark, tmp_path, small_splits):
     xs = C.read_csv_table(spark, str(tmp_path / "x.csv"))
     assert xs.rdd.getNumPartitions() > 1
     paired = C.pair_by_position(xs, C.read_csv_table(spark, str(tmp_path / "y.csv"))).toPandas()
-    paired = paired.sort_values("row_id").reset_index(drop=True)
-    assert paired["row_id"].tolist() == list(range(n))
+    paired = paired.sort_values("row_id", key=lambda c: c.str.split("#").str[1].astype(int)).reset_index(drop=True)
+    assert paired["row_id"].tolist() == [f"#{i + 1}" for i in range(n)]
     np.testing.assert_allclose(paired["alpha_power"], x["alpha_power"], rtol=1e-12)
     np.testing.assert_allclose(paired["label"], y["composite"], rtol=1e-12)
     assert paired["subject"].tolist() == x["subject"].tolist()
 
 
+def test_rows_of_several_files_keep_their_partners(spark, tmp_path, small_splits):
+    for side in ("x", "y"):
+        (tmp_path / side).mkdir()
+    for i, n in enumerate([400, 3, 90, 701, 1]):
+        marks = [i * 1000 + j for j in range(n)]
+        pd.DataFrame({"mark": marks, "filler": "x" * 30}).to_csv(tmp_path / "x" / f"part-{i}.csv", index=False)
+        pd.DataFrame({"composite": marks}).to_csv(tmp_path / "y" / f"part-{i}.csv", index=False)
+    paired = C.pair_by_position(*(C.read_csv_table(spark, str(tmp_path / side)) for side in ("x", "y")))
+    assert paired.count() == 1195 and paired.where("mark <> label").count() == 0
+    assert paired.select("row_id").distinct().count() == 1195
+
+
 def test_unequal_lengths_are_an_error(spark, tmp_path):
     pd.DataFrame({"a": [1.0, 2.0, 3.0]}).to_csv(tmp_path / "x.csv", index=False)
     pd.DataFrame({"label": [1.0, 2.0]}).to_csv(tmp_path / "y.csv", index=False)
