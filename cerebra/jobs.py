@@ -282,6 +282,10 @@ def label_regression_holdout(spark: SparkSession, folder: str, model: str = "rf"
 
 # ---------------------------------------------------------------- uploads
 
+def svr_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    return rg.svr_holdout(_features(spark, folder), read_table(spark, folder, "window_targets"), new_work_dir(spark, "svr"))
+
+
 def holdout_eval_keyless(spark: SparkSession, folder: str, model: str = "rf", grouped: bool = True) -> DataFrame:
     return ex.holdout_eval_exports(read_table(spark, folder, "export_files"), new_work_dir(spark, "export-holdout"), model, grouped)
 

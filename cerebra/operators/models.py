@@ -2,9 +2,8 @@
 
 Statistics are Spark aggregations (one pass per fold set, all folds at
 once); fits are MLlib estimators over an assembled vector column; metrics
-are aggregations of (y_true, y_pred).  The kernel regressor is a Nystrom
-feature map (broadcast landmarks, bounded by ``n_landmarks``) followed by a
-primal Newton solve whose per-iteration sums are Spark aggregations.
+are aggregations of (y_true, y_pred).  The kernel regressor is in
+``cerebra.operators.kernel``.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cerebra.functions.columns import DIRECTION, FEATURES, row_mean_skip_nulls
@@ -187,9 +186,9 @@ def fit_model(train: DataFrame, name: str, label: str = "label", features: list[
     if name not in MODEL_NAMES:
         raise ValueError(f"unknown model {name!r}; expected one of {', '.join(MODEL_NAMES)}")
     if name == "svr":
-        from cerebra.operators.kernel import NystromSVR
+        from cerebra.operators.kernel import KernelSVR
 
-        return NystromSVR(features=features, label=label, seed=seed).fit(train)
+        return KernelSVR(features=features, label=label, seed=seed).fit(train)
     if name == "elastic_net":
         sd = train.agg(F.stddev_pop(label)).first()[0] or 0.0
         reg, mix = elastic_net_params(sd)
@@ -263,11 +262,22 @@ def importances(model: PipelineModel, features: list[str] = FEATURES) -> list[tu
 
 
 def save_model(model, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Write a fitted model of any kind; ``load_model`` reads it again."""
+    if isinstance(model, PipelineModel):
+        model.write().overwrite().save(f"{path}/pipeline")
+    else:
+        model.save(SparkSession.active(), f"{path}/kernel")
+    SparkSession.active().createDataFrame([("pipeline" if isinstance(model, PipelineModel) else "kernel",)], "kind string").coalesce(
+        1).write.mode("overwrite").json(f"{path}/kind")
+
 
+def load_model(path: str):
+    """The model that ``save_model`` wrote to ``path``."""
+    from cerebra.operators.kernel import KernelSVRModel
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    spark = SparkSession.active()
+    kind = spark.read.schema("kind string").json(f"{path}/kind").first()["kind"]
+    return PipelineModel.load(f"{path}/pipeline") if kind == "pipeline" else KernelSVRModel.load(spark, f"{path}/kernel")
 
 
 def summarize_folds(metrics: DataFrame) -> DataFrame:

@@ -220,8 +220,7 @@ def holdout_rows(paired: DataFrame, cols: list[str], model: str = "rf", test_siz
     row = (model, n_train, test_m["n_test"] or 0, test_m["mse"], test_m["r2"], cv_sum["r2_mean"], cv_sum["r2_std"],
            cv_sum["mse_mean"], cv_sum["mse_std"])
     if out_dir:
-        if model != "svr":
-            M.save_model(final, f"{out_dir}/model")
+        M.save_model(final, f"{out_dir}/model")
         pred.write.mode("overwrite").csv(f"{out_dir}/test_predictions", header=True)
         if model == "rf":
             spark.createDataFrame(M.importances(final, cols), "feature string, importance double, rank int") \
@@ -259,14 +258,35 @@ def model_batch_scoring(features: DataFrame, model_path: str) -> DataFrame:
     return M.predict(model, rows, ["row_id"], label=None)
 
 
-def label_regression_holdout(features: DataFrame, targets: DataFrame, model: str = "rf",
-                             test_size: float = 0.2, seed: int = 42, **fit_args) -> DataFrame:
-    """Held-out subjects' labels and predictions of a model fitted on standardized training rows."""
+def standardized_holdout(features: DataFrame, targets: DataFrame, test_size: float = 0.2,
+                         seed: int = 42) -> tuple[DataFrame, DataFrame, list[str]]:
+    """(training rows, test rows, feature names), standardized by the training rows; subjects are held out whole."""
     paired, cols = paired_rows(features, targets)
     split = S.group_holdout_split(paired, "row_id", "subject", test_size, seed)
     data = _materialize(paired.join(split.select("row_id", "is_test"), "row_id"), "label-rows")
-    train = data.filter(~F.col("is_test"))
-    stats = M.global_stats(train, cols)
-    z = M.standardize_with(data, stats, cols)
-    fitted = M.fit_model(z.filter(~F.col("is_test")), model, features=cols, seed=seed, **fit_args)
-    return M.predict(fitted, z.filter("is_test"), ["row_id"])
+    z = M.standardize_with(data, M.global_stats(data.filter(~F.col("is_test")), cols), cols)
+    return z.filter(~F.col("is_test")), z.filter("is_test"), cols
+
+
+def label_regression_holdout(features: DataFrame, targets: DataFrame, model: str = "rf",
+                             test_size: float = 0.2, seed: int = 42, **fit_args) -> DataFrame:
+    """Held-out subjects' labels and predictions of a model fitted on standardized training rows."""
+    train, test, cols = standardized_holdout(features, targets, test_size, seed)
+    return M.predict(M.fit_model(train, model, features=cols, seed=seed, **fit_args), test, ["row_id"])
+
+
+def svr_holdout(features: DataFrame, targets: DataFrame, out_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Held-out subjects' labels and predictions of the kernel regressor.
+
+    Below ``out_dir`` come the model and a JSON report with test mse and r2 and
+    the distance from the exact solution, as ``cerebra.operators.kernel`` measures it.
+    """
+    train, test, cols = standardized_holdout(features, targets, test_size, seed)
+    fitted = M.fit_model(train, "svr", features=cols, seed=seed)
+    M.save_model(fitted, f"{out_dir}/model")
+    pred = _materialize(M.predict(fitted, test, ["row_id"]), "svr-predictions")
+    scores = M.regression_metrics(pred).first()
+    write_json(features.sparkSession, {
+        "mode": "holdout", "model": "svr", "model_params": M.model_params("svr"), "landmarks": len(fitted.landmarks),
+        "distance_from_exact": fitted.distance, "test_mse": scores["mse"], "test_r2": scores["r2"]}, f"{out_dir}/metrics")
+    return pred
