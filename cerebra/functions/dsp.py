@@ -25,19 +25,19 @@ def next_pow2(n: int) -> int:
 
 
 def odd_reflect_pad(x: np.ndarray, left: int, right: int) -> np.ndarray:
-    """Pad by odd reflection about the end samples (2*x[0] - x[i]).
+    """``x`` between its mirror images, turned about the first and last value.
 
-    Reflection is limited to the signal itself; padding beyond ``len(x) - 1``
-    samples is filled with zeros on the far side.
+    Only as many values as ``x`` has beside the end are mirrored; zeros fill what is left.
     """
     n = len(x)
-    if n == 0:
-        return np.zeros(left + right)
-    lz = np.zeros(max(left - n + 1, 0))
-    rz = np.zeros(max(right - n + 1, 0))
-    lpart = 2.0 * x[0] - x[left:0:-1]
-    rpart = 2.0 * x[-1] - x[-2:-right - 2:-1] if right > 0 else np.zeros(0)
-    return np.concatenate([lz, lpart, x, rpart, rz])
+    out = np.zeros(left + n + right)
+    inner = out[left:left + n]
+    inner[:] = x
+    if n > 1:
+        before, after = min(left, n - 1), min(right, n - 1)
+        out[left - before:left] = 2.0 * x[0] - x[1:before + 1][::-1]
+        out[left + n:left + n + after] = 2.0 * x[-1] - x[n - 1 - after:n - 1][::-1]
+    return out
 
 
 def resample_length(n: int, fs: float, target: float) -> int:
@@ -45,42 +45,56 @@ def resample_length(n: int, fs: float, target: float) -> int:
     return int(round(target / fs * n))
 
 
+def resample_grid(n: int, fs: float, target: float) -> tuple[int, int, int, int, int]:
+    """How ``fourier_resample`` pads n samples: (left, right, padded length, new length, first kept sample).
+
+    The padded length is the least power of two with room for an eighth of the
+    channel, 100 samples at most, on each side.
+    """
+    padded = next_pow2(n + 2 * min(n // 8, 100))
+    left = (padded - n) // 2
+    ratio = float(target) / float(fs)
+    return left, padded - n - left, padded, max(int(round(ratio * padded)), 1), int(round(ratio * left))
+
+
 def fourier_resample(x: np.ndarray, fs: float, target: float) -> np.ndarray:
     """FFT resampling of one channel from ``fs`` to ``target`` Hz.
 
-    The channel is padded by odd reflection to the next power of two at least
-    ``n + 2*min(n // 8, 100)``, transformed, cut or zero-extended in frequency,
-    inverted and scaled by the length ratio; the padding is then removed.
-    A channel already at the target rate is returned unchanged.
+    The channel is padded by odd reflection, its spectrum cut or continued by
+    zeros to the new length, and the padding removed again.  A channel already
+    at the target rate is returned unchanged.
     """
     x = np.asarray(x, dtype=np.float64)
-    if target is None or fs == target:
+    if target is None or fs == target or len(x) == 0:
         return x.copy()
-    ratio = float(target) / float(fs)
-    n = len(x)
-    if n == 0:
-        return np.zeros(0)
-    min_add = min(n // 8, 100) * 2
-    total_pad = next_pow2(n + min_add) - n
-    left, extra = divmod(total_pad, 2)
-    right = left + extra
-    padded = odd_reflect_pad(x, left, right)
-    old_len = len(padded)
-    new_len = max(int(round(ratio * old_len)), 1)
-    spectrum = np.fft.rfft(padded)
-    shorter = min(old_len, new_len)
-    out = np.zeros(new_len // 2 + 1, dtype=np.complex128)
-    keep = shorter // 2 + 1
-    out[:keep] = spectrum[:keep]
-    if shorter % 2 == 0:
-        if new_len < old_len:
-            out[shorter // 2] *= 2.0
-        elif new_len > old_len:
-            out[shorter // 2] *= 0.5
-    y = np.fft.irfft(out, new_len) * (float(new_len) / float(old_len))
-    start = int(round(ratio * left))
-    final_len = int(round(ratio * n))
-    return y[start:start + final_len]
+    left, right, old, new, first = resample_grid(len(x), fs, target)
+    spectrum = np.fft.rfft(odd_reflect_pad(x, left, right))
+    half, odd = divmod(min(old, new), 2)
+    if old != new and not odd:  # the highest frequency of the shorter signal stands for both signs there
+        spectrum[half] *= 2.0 if new < old else 0.5
+    return (np.fft.irfft(spectrum, new) * (new / old))[first:first + resample_length(len(x), fs, target)]
+
+
+# Half width of the interpolation kernel in samples, and its taper.
+SINC_SAMPLES = 32
+SINC_BETA = 10.0
+
+
+def interpolate(x: np.ndarray, at: np.ndarray, cutoff: float) -> np.ndarray:
+    """Values between samples at the positions ``at``, by a tapered sinc that passes up to ``cutoff`` of the sampling rate.
+
+    ``x`` needs SINC_SAMPLES more samples on both sides of every position.
+    """
+    out = np.empty(len(at))
+    steps = np.arange(-SINC_SAMPLES + 1, SINC_SAMPLES + 1)
+    for start in range(0, len(at), 1 << 14):  # pieces that stay in the processor's cache
+        t = at[start:start + (1 << 14)]
+        near = np.floor(t).astype(np.int64)
+        away = (t - near)[:, None] - steps
+        taper = np.i0(SINC_BETA * np.sqrt(np.maximum(1 - (away / SINC_SAMPLES) ** 2, 0))) / np.i0(SINC_BETA)
+        weights = 2 * cutoff * np.sinc(2 * cutoff * away) * taper
+        out[start:start + len(t)] = (x[near[:, None] + steps] * weights).sum(1)
+    return out
 
 
 def _odd_length(value: float) -> int:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cerebra.operators import chunks as ck
 from cerebra.operators import models as M
 from cerebra.operators import signals as sig
 from cerebra.operators import spectral as sp
@@ -59,6 +60,15 @@ def conditioned_signals(spark: SparkSession, folder: str) -> DataFrame:
     return sp.conditioned_channels(fe.task_eeg_channels(_samples(spark, folder)))
 
 
+def conditioned_signal_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunks of the hour-long sessions; they are written by session, beside the channels left out for gaps."""
+    chunks, gaps = ck.conditioned_chunks(read_table(spark, folder, "long_eeg_samples"))
+    out = new_work_dir(spark, "conditioned-chunks")
+    gaps.write.parquet(f"{out}/channels_with_gaps")
+    sig.write_signals(chunks, f"{out}/chunks")
+    return spark.read.schema(chunks.schema).parquet(f"{out}/chunks").select(*chunks.columns)
+
+
 def _raw_window_spectra(samples: DataFrame, window_sec: float, segments: str) -> DataFrame:
     """Welch spectra of the complete raw windows, one window per row.
 

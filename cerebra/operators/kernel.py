@@ -32,9 +32,9 @@ MAX_LANDMARKS = 2048
 # Doubling stops when predictions change by less than this part of the label's standard deviation.
 TOLERANCE = 0.05
 # The loss is smoothed over these widths, one after the other, in standard deviations of the label.
-WIDTHS = [1.0, 0.3, 0.1, 0.03, 0.01, 0.003]
+WIDTHS = [1.0, 0.3, 0.1, 0.03]
 STEPS = 40
-ROWS_PER_TASK = 20_000
+ROWS_PER_TASK = 2_000
 
 
 def _rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
@@ -129,7 +129,7 @@ def _minimize(total: Callable[[np.ndarray, float], np.ndarray], theta: np.ndarra
         for _ in range(STEPS):
             step = np.linalg.solve(curvature, gradient)
             expected = float(gradient @ step)
-            if expected < 1e-5 * max(1.0, abs(value)):
+            if expected < 1e-4 * max(1.0, abs(value)):
                 break
             size = 1.0
             while True:
@@ -196,7 +196,7 @@ class KernelSVR:
                 # A start from the sample, each of whose rows stands for n / len(x) rows.
                 p = basis.rows(x)
                 theta = _minimize(lambda t, w: _sums(p, y, t, w, epsilon), theta, c * n / len(x), widths)
-            theta = _minimize(total(basis), theta, c, widths[-1:])
+            theta = _minimize(total(basis), theta, c, widths[-2:])
             model = KernelSVRModel(feats, gamma, basis.landmarks, basis.to_weights @ theta[:-1], float(theta[-1]))
             now = model.values(x)
             if before is not None:

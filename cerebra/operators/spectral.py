@@ -307,6 +307,11 @@ def channels_with_gaps(channels: DataFrame) -> DataFrame:
     return channels.filter(F.col("n_missing") > 0).select("session_id", "channel", "n_samples", "n_missing")
 
 
+def channels_too_slow(channels: DataFrame, hi: float = PSD_FMAX) -> DataFrame:
+    """Channels whose rate cannot hold frequencies up to ``hi`` Hz, which the band-pass leaves out."""
+    return channels.filter(F.col("fs") <= 2 * hi).select("session_id", "channel", "fs")
+
+
 def resample_channels(channels: DataFrame, target: float = TARGET_FS) -> DataFrame:
     """Fourier resampling of every gap-free channel to ``target`` Hz."""
     out = _gap_free(channels).mapInArrow(_channel_map(lambda x, fs: (dsp.fourier_resample(x, fs, target), target),
@@ -315,8 +320,8 @@ def resample_channels(channels: DataFrame, target: float = TARGET_FS) -> DataFra
 
 
 def bandpass_channels(channels: DataFrame, lo: float = PSD_FMIN, hi: float = PSD_FMAX) -> DataFrame:
-    """Zero-phase band-pass of every gap-free channel at its own rate."""
-    out = _gap_free(channels).mapInArrow(_channel_map(lambda x, fs: (dsp.bandpass(x, fs, lo, hi), fs), None),
+    """Zero-phase band-pass of every gap-free channel at its own rate, but for ``channels_too_slow``."""
+    out = _gap_free(channels.filter(F.col("fs") > 2 * hi)).mapInArrow(_channel_map(lambda x, fs: (dsp.bandpass(x, fs, lo, hi), fs), None),
                                          _CHANNEL_OUT)
     return out.select("session_id", "channel", "fs", "samples")
 
