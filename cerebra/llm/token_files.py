@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -13,45 +12,109 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cerebra.llm.words import text_blocks
+from cerebra.llm.words import hash_spans, text_blocks
 from cerebra.session import new_work_dir
 from cerebra.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
-# A space between two other characters starts a new word for the tokenizer, whatever they are.
-_WORD_START = re.compile(r" (?<=\S )(?=\S)")
-# Words whose ids a worker remembers.
-_REMEMBERED = 1_000_000
+# ASCII characters that are neither white space nor control characters.
+_PLAIN = np.zeros(256, bool)
+_PLAIN[0x21:0x7F] = True
+# Words whose ids a worker remembers, about 40 bytes each.
+_REMEMBERED = 3_000_000
 
 # Bytes of each of the four values that a control byte describes, two bits each, lowest first.
 _SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
 class WordEncoder:
-    """Byte-level BPE with a memory of words; the ids are those of the whole text at once."""
+    """Byte-level BPE with a memory of words; the ids are those of the whole text at once.
+
+    A single space between two plain characters starts a new word for the
+    tokenizer, whatever they are, so texts are cut there.  Only words not seen
+    before reach the tokenizer; the rest is array work on word hashes of 64 bits.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = []
-        for text in texts:
-            first, *rest = _WORD_START.split(text)
-            cut.append([first, *map(" ".__add__, rest)])
-        known = self.known
-        new = list({w for words in cut for w in words if w not in known})
-        if len(known) + len(new) > _REMEMBERED:
-            known.clear()
-            new = list({w for words in cut for w in words})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(found.ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32) for words in cut]
+        # Bytes of text that each token stands for: in a byte-level vocabulary a character is a byte.
+        self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.bytes[i] = len(token)
+        for i, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.bytes[i] = len(token.content.encode())
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)  # sorted
+        self.start = np.zeros(0, np.int64)  # of each word's ids
+        self.size = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words, number of ids of each)."""
+        # Words between two cuts are encoded as one text, and told apart by the bytes of its tokens.
+        inner = np.array([w[0] == 0x20 and len(w) > 1 and _PLAIN[w[1]] and _PLAIN[w[-1]] for w in words], bool)
+        found: list = [None] * len(words)
+        for i, e in zip(np.flatnonzero(~inner).tolist(), self.tokenizer.encode_batch_fast(
+                [words[i].decode("utf-8", "replace") for i in np.flatnonzero(~inner)], add_special_tokens=False)):
+            found[i] = np.array(e.ids, np.uint32)
+        inside = np.flatnonzero(inner).tolist()
+        for at in range(0, len(inside), 10_000):
+            part = inside[at:at + 10_000]
+            text = b"".join(words[i] for i in part).decode("utf-8", "replace")
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(words[i]) for i in part])) + 1
+            first = 0
+            for i, end in zip(part, ends.tolist()):
+                found[i] = ids[first:end]
+                first = end
+        return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        ids, size = self._ids(words)
+        start = len(self.ids) + np.cumsum(size) - size
+        self.ids = np.concatenate([self.ids, ids])
+        hashes = np.concatenate([self.hashes, hashes])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.start, self.size = hashes[order], np.concatenate([self.start, start])[order], np.concatenate([self.size, size])[order]
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Token ids of each text, which is valid UTF-8."""
+        data = b"".join(texts)
+        raw = np.frombuffer(data, np.uint8)
+        ends = np.cumsum([len(t) for t in texts])
+        cut = np.zeros(len(raw) + 1, bool)
+        cut[1:-2] = (raw[1:-1] == 0x20) & _PLAIN[raw[:-2]] & _PLAIN[raw[2:]] if len(raw) > 2 else False
+        cut[ends] = cut[0] = True
+        edges = np.flatnonzero(cut)
+        start, end = edges[:-1], edges[1:]
+        hashes = hash_spans(raw, start, end)
+        distinct, first, each = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(distinct) > _REMEMBERED:
+            self._forget()
+        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
+        if len(new):
+            self._learn(distinct[new], [data[a:b] for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist())])
+        at = np.searchsorted(self.hashes, distinct)[each]
+        size = self.size[at]
+        done = np.cumsum(size)
+        ids = self.ids[np.repeat(self.start[at] - done + size, size) + np.arange(done[-1] if len(done) else 0)]
+        limits = np.concatenate([[0], done])[np.searchsorted(start, np.concatenate([[0], ends]))]
+        return [ids[a:b] for a, b in zip(limits, limits[1:])]
+
+
+_encoders: dict[str, WordEncoder] = {}
+
+
+def _encoder(tokenizer: str) -> WordEncoder:
+    """The worker's encoder, which later tasks go on using."""
+    if tokenizer not in _encoders:
+        _encoders.clear()
+        _encoders[tokenizer] = WordEncoder(tokenizer)
+    return _encoders[tokenizer]
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -80,9 +143,9 @@ def _token_ids(docs: DataFrame, tokenizer_path: str | None) -> DataFrame:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = _encoder(tokenizer.value)
         for rows, texts in text_blocks(batches):
-            ids = [np.append(i, np.uint32(END_ID)).astype("<u4") for i in encoder.encode([t.decode("utf-8", "replace") for t in texts])]
+            ids = [np.append(i, np.uint32(END_ID)).astype("<u4") for i in encoder.encode(texts)]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array([_narrow(i) for i in ids], pa.binary()), pa.array(map(len, ids), pa.int64())],
                 ["doc_id", "ids", "n_tokens"])

@@ -58,6 +58,13 @@ class Words:
     hashes: np.ndarray
 
 
+def hash_spans(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to its end."""
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTE[raw] * _power(_STEP, len(raw)), out=total[1:])
+    return mix((total[end] - total[start]) * _power(_STEP_INVERSE, len(raw) + 1)[start] + (end - start).astype(np.uint64))
+
+
 def find_words(texts: list[bytes], separators: np.ndarray) -> Words:
     """All words of the texts, with a hash for each."""
     data = b" ".join([*texts, b""])
@@ -66,11 +73,8 @@ def find_words(texts: list[bytes], separators: np.ndarray) -> Words:
     np.logical_not(separators[raw], out=inside[1:-1])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[::2], edges[1::2]
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE[raw] * _power(_STEP, len(raw)), out=total[1:])
-    hashes = mix((total[end] - total[start]) * _power(_STEP_INVERSE, len(raw) + 1)[start] + (end - start).astype(np.uint64))
     ends = np.cumsum([len(t) + 1 for t in texts])
-    return Words(data, start, end, np.concatenate([[0], np.searchsorted(start, ends)]), hashes)
+    return Words(data, start, end, np.concatenate([[0], np.searchsorted(start, ends)]), hash_spans(raw, start, end))
 
 
 def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -11,9 +11,7 @@ from cerebra.sources.tables import read_table
 
 
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
 
 
 def test_pack_round_trip():
@@ -33,7 +31,7 @@ def test_corpus_equals_whole_text_encoding(spark, documents):
 
 
 def test_white_space_and_odd_rows(spark, odd_docs, tmp_path):
-    spaced = ["a  b", " a", "a ", "a \n b", "\n\n a  b", "x\x1f y\x1c z", "don't  'll 12 3", "<|endoftext|> a", "  a 　b"]
+    spaced = ["a  b", " a", "a ", "a \n b", "\n\n a  b", "x\x1f y\x1c z", "don't  'll 12 3", "<|endoftext|> a", "see <|endoftext|> here", "a<|endoftext|>b c", "x <|endoftext|>", "é à ü a é", "  a 　b"]
     more = spark.createDataFrame([(100 + i, t) for i, t in enumerate(spaced)], "doc_id long, text string")
     docs = odd_docs.select("doc_id", "text").union(more)
     path = str(tmp_path / "tokens")
