@@ -1,22 +1,21 @@
 """Standardization, composite targets, regression models and metrics.
 
 Statistics are Spark aggregations (one pass per fold set, all folds at
-once); fits are MLlib estimators over an assembled vector column; metrics
-are aggregations of (y_true, y_pred).  The kernel regressor is in
-``cerebra.operators.kernel``.
+once); the elastic net is MLlib's, over an assembled vector column; metrics
+are aggregations of (y_true, y_pred).  The forest is in
+``cerebra.operators.forest``, the kernel regressor in ``cerebra.operators.kernel``.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cerebra.functions.columns import DIRECTION, FEATURES, row_mean_skip_nulls
+from cerebra.operators.forest import ForestModel, fit_forest
 
 MODEL_NAMES = ("rf", "elastic_net", "svr")
 
@@ -28,15 +27,6 @@ EN_L1_RATIO = 0.2
 RF_TREES = 300
 RF_DEPTH = 10
 
-# Memory for split histograms per task (MB): bounds each task's memory; more
-# node groups per tree level are processed when the forest is large.
-RF_HISTOGRAM_MB = 256
-
-# Training rows per partition of a forest's input.  Every partition builds a
-# full histogram for each node it touches, so a small input spread thin
-# multiplies that work; a large input still gets every core.
-RF_ROWS_PER_PARTITION = 1000
-
 # Kernel regressor settings: C and epsilon of the epsilon-insensitive loss.
 SVR_C = 2.0
 SVR_EPSILON = 0.05
@@ -189,22 +179,15 @@ def fit_model(train: DataFrame, name: str, label: str = "label", features: list[
         from cerebra.operators.kernel import KernelSVR
 
         return KernelSVR(features=features, label=label, seed=seed).fit(train)
-    if name == "elastic_net":
-        sd = train.agg(F.stddev_pop(label)).first()[0] or 0.0
-        reg, mix = elastic_net_params(sd)
-        est = LinearRegression(
-            featuresCol="features_vec", labelCol=label, predictionCol="prediction",
-            regParam=reg, elasticNetParam=mix, standardization=False, fitIntercept=True,
-            maxIter=10000, tol=1e-12, solver="normal",
-        )
-    else:
-        train = forest_input(train)
-        est = RandomForestRegressor(
-            featuresCol="features_vec", labelCol=label, predictionCol="prediction",
-            numTrees=rf_trees, maxDepth=rf_depth, featureSubsetStrategy="all", bootstrap=True,
-            subsamplingRate=1.0, minInstancesPerNode=1, maxBins=32, seed=seed,
-            maxMemoryInMB=RF_HISTOGRAM_MB, cacheNodeIds=True,
-        )
+    if name == "rf":
+        return fit_forest(train, features, label, rf_trees, rf_depth, seed)
+    sd = train.agg(F.stddev_pop(label)).first()[0] or 0.0
+    reg, mix = elastic_net_params(sd)
+    est = LinearRegression(
+        featuresCol="features_vec", labelCol=label, predictionCol="prediction",
+        regParam=reg, elasticNetParam=mix, standardization=False, fitIntercept=True,
+        maxIter=10000, tol=1e-12, solver="normal",
+    )
     return Pipeline(stages=[_assembler(features), est]).fit(train)
 
 
@@ -217,13 +200,6 @@ def model_params(name: str, rf_trees: int = RF_TREES, rf_depth: int = RF_DEPTH)
     }[name]
 
 
-def forest_input(train: DataFrame, rows_per_partition: int = RF_ROWS_PER_PARTITION) -> DataFrame:
-    """The training rows in ``ceil(n / rows_per_partition)`` partitions, at most the default parallelism."""
-    n = train.count()
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return train.repartition(max(1, min(cores, math.ceil(n / rows_per_partition))))
-
-
 def predict(model, df: DataFrame, keys: list[str], label: str | None = "label") -> DataFrame:
     """(keys..., y_true, y_pred) for the rows of ``df``."""
     out = model.transform(df)
@@ -254,21 +230,22 @@ def coefficients(model: PipelineModel, features: list[str] = FEATURES) -> list[t
     return [(f, float(v)) for f, v in zip(features, lr.coefficients.toArray())] + [("intercept", float(lr.intercept))]
 
 
-def importances(model: PipelineModel, features: list[str] = FEATURES) -> list[tuple[str, float, int]]:
+def importances(model: ForestModel, features: list[str] = FEATURES) -> list[tuple[str, float, int]]:
     """Impurity importances (sum 1), with rank 1 for the largest; ties by name."""
-    imp = model.stages[-1].featureImportances.toArray()
-    pairs = sorted(zip(features, [float(x) for x in imp]), key=lambda t: (-t[1], t[0]))
+    pairs = sorted(zip(features, [float(x) for x in model.importances]), key=lambda t: (-t[1], t[0]))
     return [(f, v, i + 1) for i, (f, v) in enumerate(pairs)]
 
 
 def save_model(model, path: str) -> None:
     """Write a fitted model of any kind; ``load_model`` reads it again."""
+    spark = SparkSession.active()
     if isinstance(model, PipelineModel):
-        model.write().overwrite().save(f"{path}/pipeline")
+        kind = "pipeline"
+        model.write().overwrite().save(f"{path}/{kind}")
     else:
-        model.save(SparkSession.active(), f"{path}/kernel")
-    SparkSession.active().createDataFrame([("pipeline" if isinstance(model, PipelineModel) else "kernel",)], "kind string").coalesce(
-        1).write.mode("overwrite").json(f"{path}/kind")
+        kind = "forest" if isinstance(model, ForestModel) else "kernel"
+        model.save(spark, f"{path}/{kind}")
+    spark.createDataFrame([(kind,)], "kind string").coalesce(1).write.mode("overwrite").json(f"{path}/kind")
 
 
 def load_model(path: str):
@@ -277,7 +254,9 @@ def load_model(path: str):
 
     spark = SparkSession.active()
     kind = spark.read.schema("kind string").json(f"{path}/kind").first()["kind"]
-    return PipelineModel.load(f"{path}/pipeline") if kind == "pipeline" else KernelSVRModel.load(spark, f"{path}/kernel")
+    if kind == "pipeline":
+        return PipelineModel.load(f"{path}/pipeline")
+    return (ForestModel if kind == "forest" else KernelSVRModel).load(spark, f"{path}/{kind}")
 
 
 def summarize_folds(metrics: DataFrame) -> DataFrame:
