@@ -32,11 +32,11 @@ def complete_rows(features: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
     return rows.filter(cond)
 
 
-def _materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write a frame below the checkpoint folder and read it back (cuts lineage)."""
+def _materialize(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a frame below the checkpoint folder, in a folder for each value of ``by``, and read it back (cuts lineage)."""
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -83,7 +83,7 @@ def foldwise_run(features: DataFrame, model: str = "rf", k: int = 5, seed: int =
     """
     if model not in M.MODEL_NAMES:
         raise ValueError(f"unknown model {model!r}")
-    std = _materialize(foldwise_standardized(features, k, seed, aligned), "fold-rows")
+    std = _materialize(foldwise_standardized(features, k, seed, aligned), "fold-rows", ("fold",))
     folds = [r[0] for r in std.select("fold").distinct().orderBy("fold").collect()]
 
     def fold_predictions(f: int) -> DataFrame:
