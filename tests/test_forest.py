@@ -43,3 +43,31 @@ def test_null_features_and_no_rows_are_errors(spark, rows):
     model = forest.fit_forest(rows, ["a", "b", "c"], "label", 2, 2)
     with pytest.raises(Exception, match="null or NaN"):
         model.transform(rows.selectExpr("a", "b", "cast(NULL as double) AS c")).collect()
+
+
+def test_blocks_share_their_sums_in_half_the_space_and_exactly():
+    rng = np.random.default_rng(8)
+    codes = rng.integers(0, forest.BINS, (3, 70_000)).astype(np.uint8)
+    labels = rng.integers(-forest.LARGEST_LABEL, forest.LARGEST_LABEL + 1, 70_000).astype(np.int32)
+    # Rows with equal keys are drawn equally often, here up to eight times each.
+    keys = np.repeat(rng.integers(0, 2**63, 7).astype(np.uint64), 10_000)
+    tree = max(range(300), key=lambda t: int(forest._draws(keys, t).sum()))
+    draws = forest._draws(keys, tree).astype(np.int64)
+    for depth in (0, 3, 8):
+        inner = 2 ** max(depth, 1) - 1
+        feature, cut = rng.integers(0, 3, inner).astype(np.int16), rng.integers(5, forest.BINS + 1, inner).astype(np.int16)
+        at = np.zeros(70_000, np.int64)
+        for _ in range(depth):
+            at = 2 * at + 1 + (codes[feature[at], np.arange(70_000)] > cut[at])
+        sums = forest._sums(forest._pairs(codes), labels, keys, 3, tree, feature, cut, depth, np.arange(2**depth))
+        for f in range(3):
+            cell = (at - 2**depth + 1) * forest.BINS + codes[f]
+            for found, weight in zip(sums[:, :, f].transpose(1, 0, 2), (draws, draws * labels)):
+                expected = np.zeros(found.size, np.int64)
+                np.add.at(expected, cell, weight)
+                assert (found.ravel() == expected).all()
+        packed = forest._packed(sums)
+        assert len(packed) == sums.size * 4
+        assert (forest._unpacked(packed, sums.shape) == sums).all()
+    large = sums * (1 << 16)
+    assert (forest._unpacked(forest._packed(large), sums.shape) == large).all()
